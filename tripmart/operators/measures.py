@@ -136,7 +136,7 @@ def _partials(resolved) -> dict[str, Callable[[], Column]]:
 def evaluate(
     fact: DataFrame,
     measures: Sequence[str | tuple[str, str]],
-    fact_keys: Sequence[Column] = (),
+    fact_keys: Sequence[Column | str] = (),
     attach: Callable[[DataFrame], DataFrame] | None = None,
     group_by: Sequence[str] = (),
     where: Column | None = None,

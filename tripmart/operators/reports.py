@@ -76,9 +76,9 @@ def _chain(*steps):
     return run
 
 
-PK_DATE = [F.col("pickup_date_key")]
-PK_TIME = [F.col("pickup_time_key")]
-PK_LOCATION = [F.col("pickup_location_key")]
+PK_DATE = ["pickup_date_key"]
+PK_TIME = ["pickup_time_key"]
+PK_LOCATION = ["pickup_location_key"]
 
 # ---------------------------------------------------------------- headline figures
 

@@ -128,22 +128,30 @@ def global_date_range(df: DataFrame, date: str = "date") -> tuple | None:
 
 
 def complete_daily_series(
-    rows: DataFrame, keys: list[str], date: str = "date", value: str = "total_trips", date_range: tuple | None = None
+    rows: DataFrame,
+    keys: list[str],
+    date: str = "date",
+    value: str | list[str] = "total_trips",
+    date_range: tuple | None = None,
 ) -> DataFrame:
     """Every series of ``rows`` on every day of the global range; missing days become 0.
 
     Each series generates its own dense calendar from the range's two end dates, and is
     left-joined to its rows on (keys, date); no cross product is formed.
     """
+    values = [value] if isinstance(value, str) else list(value)
     rng = date_range or global_date_range(rows, date)
     if rng is None:
-        return rows.select(*keys, date, value).limit(0)
+        return rows.select(*keys, date, *values).limit(0)
     lo, hi = rng
     series = rows.select(*keys).distinct() if keys else rows.sparkSession.range(1).select()
     calendar = series.select(*keys, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(date))
-    values = rows.select(*keys, date, value)
-    dense = calendar.join(values, [*keys, date], "left")
-    return dense.select(*keys, date, F.coalesce(F.col(value), F.lit(0)).cast(rows.schema[value].dataType).alias(value))
+    dense = calendar.join(rows.select(*keys, date, *values), [*keys, date], "left")
+    return dense.select(
+        *keys,
+        date,
+        *[F.coalesce(F.col(v), F.lit(0)).cast(rows.schema[v].dataType).alias(v) for v in values],
+    )
 
 
 def calendar_features(df: DataFrame, date: str = "date") -> DataFrame:

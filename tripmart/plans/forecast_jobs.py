@@ -109,6 +109,16 @@ def future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.future_dates(_prep(spark, data_dir).complete, KEYS)
 
 
+def zone_daily_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dense daily trip and revenue series per pickup zone, from the staged trips."""
+    staged = Layers(spark, data_dir).staged
+    per_day = staged.groupBy(F.col("PULocationID").alias("location_id"), F.col("pickup_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue")
+    )
+    per_day = cut_lineage(per_day)
+    return sr.complete_daily_series(per_day, ["location_id"], "date", ["total_trips", "total_revenue"])
+
+
 # ---------------------------------------------------------------- demand models
 
 

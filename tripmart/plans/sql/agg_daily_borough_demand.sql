@@ -1,0 +1 @@
+SELECT * FROM agg_daily_borough_demand

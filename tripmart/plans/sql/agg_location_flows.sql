@@ -1,0 +1 @@
+SELECT * FROM agg_location_flows

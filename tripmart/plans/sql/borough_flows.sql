@@ -1,0 +1,6 @@
+SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, sum(a.total_trips) AS total_trips,
+       sum(a.total_revenue) AS total_revenue, count(*) AS zone_pairs
+FROM agg_location_flows AS a
+JOIN geo AS p ON a.pickup_location_key = p.location_key
+JOIN geo AS d ON a.dropoff_location_key = d.location_key
+GROUP BY p.borough, d.borough ORDER BY total_trips DESC, pickup_borough, dropoff_borough

@@ -1,0 +1,2 @@
+SELECT r.n AS raw_rows, s.n AS clean_rows, r.n - s.n AS removed_rows
+FROM (SELECT count(*) AS n FROM raw) AS r, (SELECT count(*) AS n FROM staged) AS s

@@ -1,0 +1,3 @@
+SELECT g.borough, count(*) AS total_trips, sum(f.cbd_congestion_fee) AS total_cbd_fees, avg(f.cbd_congestion_fee) AS avg_cbd_fee
+FROM fact AS f JOIN geo AS g ON f.pickup_location_key = g.location_key
+GROUP BY g.borough ORDER BY total_cbd_fees DESC, g.borough

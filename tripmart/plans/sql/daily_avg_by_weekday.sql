@@ -1,0 +1,3 @@
+SELECT d.day_name, avg(a.total_trips) AS avg_trips
+FROM agg_daily_demand AS a JOIN dim_date AS d ON a.date_key = d.date_key
+GROUP BY d.day_name ORDER BY avg_trips DESC, d.day_name

@@ -1,0 +1,3 @@
+SELECT min(full_date) AS first_date, max(full_date) AS last_date, count(*) AS days,
+       avg(total_trips) AS avg_trips, min(total_trips) AS min_trips, max(total_trips) AS max_trips
+FROM agg_daily_demand

@@ -1,0 +1,5 @@
+SELECT d.full_date, CAST(COALESCE(a.n, 0) AS BIGINT) AS total_trips, COALESCE(a.revenue, 0.0) AS total_revenue
+FROM dim_date AS d
+LEFT JOIN (SELECT pickup_date_key, count(*) AS n, sum(total_amount) AS revenue FROM fact GROUP BY pickup_date_key) AS a
+       ON a.pickup_date_key = d.date_key
+ORDER BY d.full_date

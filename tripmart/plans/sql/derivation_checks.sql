@@ -1,0 +1,8 @@
+, v AS (
+    SELECT 'pickup_date_derivation' AS test_name, count(*) FILTER (WHERE pickup_date <> CAST(tpep_pickup_datetime AS DATE)) AS n FROM staged
+    UNION ALL SELECT 'dropoff_date_derivation', count(*) FILTER (WHERE dropoff_date <> CAST(tpep_dropoff_datetime AS DATE)) FROM staged
+    UNION ALL SELECT 'pickup_hour_derivation', count(*) FILTER (WHERE pickup_hour <> hour(tpep_pickup_datetime)) FROM staged
+    UNION ALL SELECT 'trip_duration_derivation', count(*) FILTER (WHERE trip_duration_minutes <> date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime)) FROM staged
+    UNION ALL SELECT 'avg_speed_derivation', count(*) FILTER (WHERE trip_duration_minutes > 0 AND abs(avg_speed_mph - trip_distance / (trip_duration_minutes / 60.0::DOUBLE)) > 0.0001) FROM staged
+)
+SELECT test_name, CAST(n AS BIGINT) AS failed_rows, CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END AS test_result FROM v

@@ -1,0 +1,2 @@
+SELECT r.role, g.location_key, g.location_id, g.borough_key, g.borough, g.zone_name, g.service_zone
+FROM geo AS g CROSS JOIN (VALUES ('pickup'), ('dropoff')) AS r(role)

@@ -1,0 +1,8 @@
+SELECT distance_bucket, count(*) AS total_trips, avg(total_amount) AS avg_trip_amount, avg(tip_amount) AS avg_tip_amount
+FROM (SELECT *, CASE WHEN trip_distance < 1 THEN '< 1 mile' WHEN trip_distance < 3 THEN '1-3 miles'
+                     WHEN trip_distance < 5 THEN '3-5 miles' WHEN trip_distance < 10 THEN '5-10 miles'
+                     ELSE '10+ miles' END AS distance_bucket,
+             CASE WHEN trip_distance < 1 THEN 0 WHEN trip_distance < 3 THEN 1 WHEN trip_distance < 5 THEN 2
+                  WHEN trip_distance < 10 THEN 3 ELSE 4 END AS band
+      FROM fact)
+GROUP BY distance_bucket, band ORDER BY band

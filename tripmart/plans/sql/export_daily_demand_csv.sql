@@ -1,0 +1 @@
+SELECT full_date AS date, total_trips, total_revenue FROM agg_daily_demand ORDER BY date

@@ -1,0 +1,12 @@
+, v AS (
+    SELECT 'fact_pickup_date_fk' AS test_name, count(*) FILTER (WHERE pickup_date_key IS NULL OR pickup_date_key NOT IN (SELECT date_key FROM dim_date)) AS n FROM fact
+    UNION ALL SELECT 'fact_dropoff_date_fk', count(*) FILTER (WHERE dropoff_date_key IS NULL OR dropoff_date_key NOT IN (SELECT date_key FROM dim_date)) FROM fact
+    UNION ALL SELECT 'fact_pickup_time_fk', count(*) FILTER (WHERE pickup_time_key IS NULL OR pickup_time_key NOT IN (SELECT time_key FROM dim_time)) FROM fact
+    UNION ALL SELECT 'fact_pickup_location_fk', count(*) FILTER (WHERE pickup_location_key IS NULL OR pickup_location_key NOT IN (SELECT location_key FROM dim_location)) FROM fact
+    UNION ALL SELECT 'fact_dropoff_location_fk', count(*) FILTER (WHERE dropoff_location_key IS NULL OR dropoff_location_key NOT IN (SELECT location_key FROM dim_location)) FROM fact
+    UNION ALL SELECT 'dim_location_borough_fk', count(*) FILTER (WHERE borough_key IS NULL OR borough_key NOT IN (SELECT borough_key FROM dim_borough)) FROM dim_location
+    UNION ALL SELECT 'fact_payment_type_fk', count(*) FILTER (WHERE payment_type_key IS NULL OR payment_type_key NOT IN (SELECT payment_type_key FROM dim_payment_type WHERE payment_type_key IS NOT NULL)) FROM fact
+    UNION ALL SELECT 'fact_rate_code_fk', count(*) FILTER (WHERE rate_code_key IS NULL OR rate_code_key NOT IN (SELECT rate_code_key FROM dim_rate_code WHERE rate_code_key IS NOT NULL)) FROM fact
+    UNION ALL SELECT 'fact_vendor_fk', count(*) FILTER (WHERE vendor_key IS NULL OR vendor_key NOT IN (SELECT vendor_key FROM dim_vendor WHERE vendor_key IS NOT NULL)) FROM fact
+)
+SELECT test_name, CAST(n AS BIGINT) AS failed_rows, CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END AS test_result FROM v

@@ -1,0 +1,5 @@
+SELECT count(*) AS total_trips, sum(total_amount) AS total_revenue, avg(total_amount) AS avg_revenue_per_trip,
+       avg(trip_distance) AS avg_trip_distance, avg(trip_duration_minutes) AS avg_trip_duration_minutes,
+       avg(avg_speed_mph) AS avg_speed_mph, avg(passenger_count) AS avg_passenger_count,
+       sum(cbd_congestion_fee) AS total_cbd_congestion_fee, avg(cbd_congestion_fee) AS avg_cbd_congestion_fee
+FROM fact

@@ -1,0 +1,12 @@
+SELECT 'stage_trips' AS table_name, count(*) AS row_count FROM staged
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'dim_borough', count(*) FROM dim_borough
+UNION ALL SELECT 'dim_location', count(*) FROM dim_location
+UNION ALL SELECT 'dim_payment_type', count(*) FROM dim_payment_type
+UNION ALL SELECT 'dim_rate_code', count(*) FROM dim_rate_code
+UNION ALL SELECT 'dim_vendor', count(*) FROM dim_vendor
+UNION ALL SELECT 'fact_trip', count(*) FROM fact
+UNION ALL SELECT 'agg_location_flows', count(*) FROM agg_location_flows
+UNION ALL SELECT 'agg_daily_demand', count(*) FROM agg_daily_demand
+UNION ALL SELECT 'agg_daily_borough_demand', count(*) FROM agg_daily_borough_demand

@@ -1,0 +1,8 @@
+SELECT d.year, d.month_number, count(*) AS trips, sum(f.total_amount) AS revenue, sum(f.fare_amount) AS fare_amount,
+       sum(f.tip_amount) AS tips, sum(f.trip_distance) AS trip_distance, sum(f.cbd_congestion_fee) AS cbd_congestion_fee,
+       sum(f.total_amount) / count(*) AS avg_revenue_per_trip, avg(f.trip_distance) AS avg_trip_distance,
+       avg(f.trip_duration_minutes) AS avg_trip_duration, avg(f.avg_speed_mph) AS avg_speed, avg(f.tip_amount) AS avg_tip,
+       sum(f.tip_amount) / NULLIF(sum(f.fare_amount), 0) AS tip_pct_of_fare,
+       sum(f.cbd_congestion_fee) / count(*) AS cbd_fee_per_trip
+FROM fact AS f JOIN dim_date AS d ON f.pickup_date_key = d.date_key
+GROUP BY d.year, d.month_number ORDER BY d.year, d.month_number

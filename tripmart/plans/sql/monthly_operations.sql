@@ -1,0 +1,4 @@
+SELECT d.year, d.month_number, d.month_name, avg(f.trip_distance) AS avg_trip_distance,
+       avg(f.trip_duration_minutes) AS avg_trip_duration_minutes, avg(f.avg_speed_mph) AS avg_speed_mph
+FROM fact AS f JOIN dim_date AS d ON f.pickup_date_key = d.date_key
+GROUP BY d.year, d.month_number, d.month_name ORDER BY d.year, d.month_number

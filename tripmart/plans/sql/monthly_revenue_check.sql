@@ -1,0 +1,13 @@
+, s AS (
+    SELECT pickup_year AS y, pickup_month AS m, sum(total_amount) AS v, sum(CAST(total_amount AS DECIMAL(18,2))) AS e
+    FROM staged GROUP BY ALL
+), f AS (
+    SELECT d.year AS y, d.month_number AS m, sum(x.total_amount) AS v, sum(CAST(x.total_amount AS DECIMAL(18,2))) AS e
+    FROM fact AS x JOIN dim_date AS d ON x.pickup_date_key = d.date_key GROUP BY ALL
+)
+SELECT 'monthly_revenue_' || CAST(COALESCE(s.y, f.y) AS VARCHAR) || '_' || lpad(CAST(COALESCE(s.m, f.m) AS VARCHAR), 2, '0') AS test_name,
+       CAST(CASE WHEN round(s.e, 2) = round(f.e, 2) THEN 0 ELSE 1 END AS BIGINT) AS failed_rows,
+       CASE WHEN round(s.e, 2) = round(f.e, 2) THEN 'PASS' ELSE 'FAIL' END AS test_result,
+       s.v AS staging_value, f.v AS fact_value, s.v - f.v AS diff_value
+FROM s FULL OUTER JOIN f ON s.y = f.y AND s.m = f.m
+ORDER BY 1

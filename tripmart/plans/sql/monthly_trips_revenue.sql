@@ -1,0 +1,4 @@
+SELECT d.year, d.month_number, d.month_name, count(*) AS total_trips, sum(f.total_amount) AS total_revenue,
+       avg(f.total_amount) AS avg_revenue_per_trip
+FROM fact AS f JOIN dim_date AS d ON f.pickup_date_key = d.date_key
+GROUP BY d.year, d.month_number, d.month_name ORDER BY d.year, d.month_number

@@ -1,0 +1,4 @@
+SELECT p.payment_type_desc, count(*) AS total_trips, sum(f.total_amount) AS total_revenue,
+       avg(f.total_amount) AS avg_trip_amount, avg(f.tip_amount) AS avg_tip_amount
+FROM fact AS f JOIN dim_payment_type AS p ON f.payment_type_key = p.payment_type_key
+GROUP BY p.payment_type_desc ORDER BY total_trips DESC, p.payment_type_desc

@@ -1,0 +1,13 @@
+, pu AS (
+    SELECT d.year, d.month_number, g.borough, count(*) AS pickup_trips, sum(f.total_amount) AS pickup_revenue
+    FROM fact AS f JOIN dim_date AS d ON f.pickup_date_key = d.date_key JOIN geo AS g ON f.pickup_location_key = g.location_key
+    GROUP BY ALL
+), dr AS (
+    SELECT d.year, d.month_number, g.borough, count(*) AS dropoff_trips, sum(f.total_amount) AS dropoff_revenue
+    FROM fact AS f JOIN dim_date AS d ON f.pickup_date_key = d.date_key JOIN geo AS g ON f.dropoff_location_key = g.location_key
+    GROUP BY ALL
+)
+SELECT COALESCE(pu.year, dr.year) AS year, COALESCE(pu.month_number, dr.month_number) AS month_number,
+       COALESCE(pu.borough, dr.borough) AS borough, pu.pickup_trips, pu.pickup_revenue, dr.dropoff_trips, dr.dropoff_revenue
+FROM pu FULL OUTER JOIN dr ON pu.year = dr.year AND pu.month_number = dr.month_number AND pu.borough = dr.borough
+ORDER BY 1, 2, 3

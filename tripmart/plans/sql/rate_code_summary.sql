@@ -1,0 +1,4 @@
+SELECT r.rate_code_desc, count(*) AS total_trips, sum(f.total_amount) AS total_revenue,
+       avg(f.trip_distance) AS avg_distance, avg(f.total_amount) AS avg_trip_amount
+FROM fact AS f JOIN dim_rate_code AS r ON f.rate_code_key = r.rate_code_key
+GROUP BY r.rate_code_desc ORDER BY total_trips DESC, r.rate_code_desc

@@ -1,0 +1,11 @@
+, s AS (
+    SELECT 'revenue_staging_vs_fact' AS test_name, (SELECT sum(CAST(total_amount AS DECIMAL(18,2))) FROM staged) AS sv, (SELECT sum(CAST(total_amount AS DECIMAL(18,2))) FROM fact) AS fv
+    UNION ALL SELECT 'tip_amount_staging_vs_fact', (SELECT sum(CAST(tip_amount AS DECIMAL(18,2))) FROM staged), (SELECT sum(CAST(tip_amount AS DECIMAL(18,2))) FROM fact)
+    UNION ALL SELECT 'trip_distance_staging_vs_fact', (SELECT sum(CAST(trip_distance AS DECIMAL(18,2))) FROM staged), (SELECT sum(CAST(trip_distance AS DECIMAL(18,2))) FROM fact)
+    UNION ALL SELECT 'cbd_fee_staging_vs_fact', (SELECT sum(CAST(cbd_congestion_fee AS DECIMAL(18,2))) FROM staged), (SELECT sum(CAST(cbd_congestion_fee AS DECIMAL(18,2))) FROM fact)
+)
+SELECT test_name, CAST(CASE WHEN round(sv, 2) IS NOT DISTINCT FROM round(fv, 2) THEN 0 ELSE 1 END AS BIGINT) AS failed_rows,
+       CASE WHEN round(sv, 2) IS NOT DISTINCT FROM round(fv, 2) THEN 'PASS' ELSE 'FAIL' END AS test_result,
+       CAST(round(sv, 2) AS DOUBLE) AS staging_value, CAST(round(fv, 2) AS DOUBLE) AS fact_value,
+       CAST(round(sv, 2) - round(fv, 2) AS DOUBLE) AS diff_value
+FROM s

@@ -1,0 +1,8 @@
+, c AS (SELECT (SELECT count(*) FROM raw) AS r, (SELECT count(*) FROM staged) AS s, (SELECT count(*) FROM fact) AS f)
+SELECT 'raw_vs_staging_row_count' AS test_name, CAST(CASE WHEN s > r THEN 1 ELSE 0 END AS BIGINT) AS failed_rows,
+       CASE WHEN s > r THEN 'FAIL' ELSE 'PASS' END AS test_result, r AS raw_rows, s AS staging_rows, NULL::BIGINT AS fact_rows
+FROM c
+UNION ALL
+SELECT 'staging_vs_fact_row_count', CAST(abs(s - f) AS BIGINT), CASE WHEN s = f THEN 'PASS' ELSE 'FAIL' END,
+       NULL::BIGINT, s, f
+FROM c

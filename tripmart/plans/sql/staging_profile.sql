@@ -1,0 +1,4 @@
+SELECT min(trip_duration_minutes) AS min_duration, avg(trip_duration_minutes) AS avg_duration,
+       max(trip_duration_minutes) AS max_duration, min(trip_distance) AS min_distance,
+       avg(trip_distance) AS avg_distance, max(trip_distance) AS max_distance
+FROM staged

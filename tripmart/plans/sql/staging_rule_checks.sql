@@ -1,0 +1,11 @@
+, v AS (
+    SELECT 'staging_only_2025' AS test_name, count(*) FILTER (WHERE pickup_year <> 2025) AS n FROM staged
+    UNION ALL SELECT 'staging_valid_datetime_order', count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) FROM staged
+    UNION ALL SELECT 'staging_non_negative_trip_distance', count(*) FILTER (WHERE trip_distance < 0) FROM staged
+    UNION ALL SELECT 'staging_non_negative_total_amount', count(*) FILTER (WHERE total_amount < 0) FROM staged
+    UNION ALL SELECT 'staging_non_null_locations', count(*) FILTER (WHERE PULocationID IS NULL OR DOLocationID IS NULL) FROM staged
+    UNION ALL SELECT 'staging_valid_trip_duration_range', count(*) FILTER (WHERE trip_duration_minutes NOT BETWEEN 1 AND 600) FROM staged
+    UNION ALL SELECT 'staging_valid_trip_distance_range', count(*) FILTER (WHERE trip_distance > 200) FROM staged
+    UNION ALL SELECT 'staging_valid_passenger_count_range', count(*) FILTER (WHERE passenger_count NOT BETWEEN 0 AND 8) FROM staged
+)
+SELECT test_name, CAST(n AS BIGINT) AS failed_rows, CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END AS test_result FROM v

@@ -1,0 +1 @@
+SELECT pickup_date, count(*) AS total_trips, sum(total_amount) AS total_revenue FROM staged GROUP BY pickup_date ORDER BY pickup_date

@@ -1,0 +1,4 @@
+SELECT r.source_file, r.n AS raw_rows, COALESCE(s.n, 0) AS staged_rows, r.n - COALESCE(s.n, 0) AS rejected_rows
+FROM (SELECT source_file, count(*) AS n FROM raw GROUP BY ALL) AS r
+LEFT JOIN (SELECT source_file, count(*) AS n FROM staged GROUP BY ALL) AS s ON r.source_file = s.source_file
+ORDER BY 1

@@ -1,0 +1,2 @@
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, PULocationID, count(*) AS trips, sum(total_amount) AS revenue
+FROM staged GROUP BY ALL ORDER BY 1, 2

@@ -1,0 +1,4 @@
+SELECT p.payment_type_desc, avg(f.tip_amount) AS avg_tip_amount,
+       avg(CASE WHEN f.fare_amount > 0 THEN f.tip_amount / f.fare_amount END) AS avg_tip_pct_of_fare
+FROM fact AS f JOIN dim_payment_type AS p ON f.payment_type_key = p.payment_type_key
+GROUP BY p.payment_type_desc ORDER BY avg_tip_amount DESC, p.payment_type_desc

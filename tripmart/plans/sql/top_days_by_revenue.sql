@@ -1,0 +1,3 @@
+SELECT d.full_date, count(*) AS total_trips, sum(f.total_amount) AS total_revenue
+FROM fact AS f JOIN dim_date AS d ON f.pickup_date_key = d.date_key
+GROUP BY d.full_date ORDER BY round(sum(f.total_amount), 2) DESC, d.full_date LIMIT 20

@@ -1,0 +1,5 @@
+SELECT g.borough, g.zone_name, g.service_zone, count(*) AS total_trips, sum(f.total_amount) AS total_revenue
+FROM fact AS f JOIN geo AS g ON f.dropoff_location_key = g.location_key
+GROUP BY g.borough, g.zone_name, g.service_zone
+ORDER BY total_trips DESC, g.borough ASC NULLS LAST, g.zone_name ASC NULLS LAST, g.service_zone ASC NULLS LAST
+LIMIT 10

@@ -1,0 +1,3 @@
+SELECT g.borough, t.hour_24, t.time_label, count(*) AS total_trips
+FROM fact AS f JOIN geo AS g ON f.pickup_location_key = g.location_key JOIN dim_time AS t ON f.pickup_time_key = t.time_key
+GROUP BY g.borough, t.hour_24, t.time_label ORDER BY g.borough, t.hour_24

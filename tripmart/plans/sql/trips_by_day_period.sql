@@ -1,0 +1,3 @@
+SELECT t.day_period, count(*) AS total_trips, sum(f.total_amount) AS total_revenue, avg(f.total_amount) AS avg_trip_amount
+FROM fact AS f JOIN dim_time AS t ON f.pickup_time_key = t.time_key
+GROUP BY t.day_period ORDER BY total_trips DESC, t.day_period

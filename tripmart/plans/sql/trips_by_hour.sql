@@ -1,0 +1,3 @@
+SELECT t.hour_24, t.time_label, count(*) AS total_trips, avg(f.total_amount) AS avg_trip_amount
+FROM fact AS f JOIN dim_time AS t ON f.pickup_time_key = t.time_key
+GROUP BY t.hour_24, t.time_label ORDER BY t.hour_24

@@ -1,0 +1,3 @@
+SELECT d.day_of_week, d.day_name, count(*) AS total_trips, avg(f.total_amount) AS avg_trip_amount
+FROM fact AS f JOIN dim_date AS d ON f.pickup_date_key = d.date_key
+GROUP BY d.day_of_week, d.day_name ORDER BY d.day_of_week

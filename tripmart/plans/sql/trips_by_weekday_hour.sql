@@ -1,0 +1,3 @@
+SELECT d.day_of_week, d.day_name, t.hour_24, t.time_label, count(*) AS total_trips
+FROM fact AS f JOIN dim_date AS d ON f.pickup_date_key = d.date_key JOIN dim_time AS t ON f.pickup_time_key = t.time_key
+GROUP BY d.day_of_week, d.day_name, t.hour_24, t.time_label ORDER BY d.day_of_week, t.hour_24

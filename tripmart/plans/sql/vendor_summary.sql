@@ -1,0 +1,4 @@
+SELECT v.vendor_desc, count(*) AS total_trips, sum(f.total_amount) AS total_revenue,
+       avg(f.trip_distance) AS avg_distance, avg(f.trip_duration_minutes) AS avg_duration_minutes
+FROM fact AS f JOIN dim_vendor AS v ON f.vendor_key = v.vendor_key
+GROUP BY v.vendor_desc ORDER BY total_trips DESC, v.vendor_desc

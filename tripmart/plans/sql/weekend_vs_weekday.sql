@@ -1,0 +1,3 @@
+SELECT d.is_weekend, count(*) AS total_trips, sum(f.total_amount) AS total_revenue, avg(f.total_amount) AS avg_trip_amount
+FROM fact AS f JOIN dim_date AS d ON f.pickup_date_key = d.date_key
+GROUP BY d.is_weekend ORDER BY d.is_weekend

@@ -1,0 +1,5 @@
+, z AS (SELECT PULocationID AS location_id, pickup_date AS date, count(*) AS n, sum(total_amount) AS rev FROM staged GROUP BY ALL)
+SELECT k.location_id, CAST(g.ts AS DATE) AS date, CAST(COALESCE(z.n, 0) AS BIGINT) AS total_trips, COALESCE(z.rev, 0.0) AS total_revenue
+FROM (SELECT DISTINCT location_id FROM z) AS k
+CROSS JOIN generate_series((SELECT CAST(min(date) AS TIMESTAMP) FROM z), (SELECT CAST(max(date) AS TIMESTAMP) FROM z), INTERVAL 1 DAY) AS g(ts)
+LEFT JOIN z ON z.location_id = k.location_id AND z.date = CAST(g.ts AS DATE)

@@ -1,0 +1,3 @@
+SELECT b.borough, count(*) AS zones
+FROM dim_location AS l JOIN dim_borough AS b ON l.borough_key = b.borough_key
+GROUP BY b.borough ORDER BY zones DESC, b.borough
