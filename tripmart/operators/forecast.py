@@ -113,8 +113,12 @@ def trend_weekday_fit(rows: DataFrame, keys: list[str], value: str = "total_trip
         weekday_monday0(F.col("date")).alias("dow"),
     )
     raw = trended.groupBy(*group, "dow").agg(F.avg(F.col("y") / F.col("trend")).alias("raw_factor"))
+    # A series of zeros has raw factors of 0; like any constant series its factors are 1.
+    mean_raw = F.avg("raw_factor").over(Window.partitionBy(*group))
     factors = raw.select(
-        *group, "dow", (F.col("raw_factor") / F.avg("raw_factor").over(Window.partitionBy(*group))).alias("factor")
+        *group,
+        "dow",
+        F.when(mean_raw == 0, F.lit(1.0)).otherwise(F.col("raw_factor") / mean_raw).alias("factor"),
     )
     resid = trended.join(factors, [*group, "dow"], "inner").groupBy(*group).agg(
         F.coalesce(F.stddev_samp(F.col("y") - F.col("trend") * F.col("factor")), F.lit(0.0)).alias("residual_std")

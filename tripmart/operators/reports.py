@@ -15,8 +15,6 @@ Sorts carry tie-breakers on the grouping columns so every ordering is total.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +30,6 @@ from tripmart.operators.dimensions import location_with_borough
 from tripmart.operators.measures import DASHBOARD_MEASURES, evaluate
 
 
-@dataclass(frozen=True)
 class Star:
     """The fact and the dimensions the reports join to.
 
@@ -40,13 +37,42 @@ class Star:
     ``times`` are generated and bounded by construction; ``locations`` and ``boroughs``
     come from the zone lookup. Joins happen after the fact is aggregated, so even the
     lookup-derived sides join against at most one row per key.
+
+    Each part may be given as a DataFrame or as a function returning one; a function is
+    called only when a report needs that part.
     """
 
-    fact: DataFrame
-    dates: DataFrame
-    times: DataFrame
-    locations: DataFrame
-    boroughs: DataFrame
+    _PARTS = ("fact", "dates", "times", "locations", "boroughs")
+
+    def __init__(self, fact, dates, times, locations, boroughs):
+        self._given = dict(zip(self._PARTS, (fact, dates, times, locations, boroughs)))
+        self._built: dict[str, DataFrame] = {}
+
+    def _part(self, name: str) -> DataFrame:
+        if name not in self._built:
+            value = self._given[name]
+            self._built[name] = value() if callable(value) else value
+        return self._built[name]
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._part("fact")
+
+    @property
+    def dates(self) -> DataFrame:
+        return self._part("dates")
+
+    @property
+    def times(self) -> DataFrame:
+        return self._part("times")
+
+    @property
+    def locations(self) -> DataFrame:
+        return self._part("locations")
+
+    @property
+    def boroughs(self) -> DataFrame:
+        return self._part("boroughs")
 
     def geography(self) -> DataFrame:
         return location_with_borough(self.locations, self.boroughs)

@@ -92,10 +92,11 @@ class Layers:
         return dims.dim_location(self.zones, self.dim_borough)
 
     def star(self, fact: DataFrame | None = None) -> Star:
+        """The star over these layers; each part is built only when a report uses it."""
         return Star(
-            fact if fact is not None else self.fact,
-            self.dim_date,
-            self.dim_time,
-            self.dim_location,
-            self.dim_borough,
+            fact if fact is not None else (lambda: self.fact),
+            lambda: self.dim_date,
+            lambda: self.dim_time,
+            lambda: self.dim_location,
+            lambda: self.dim_borough,
         )
