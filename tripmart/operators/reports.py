@@ -15,7 +15,7 @@ Sorts carry tie-breakers on the grouping columns so every ordering is total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.labels import (
@@ -438,33 +438,35 @@ def measures_by_pickup_borough(star: Star) -> DataFrame:
 def pickup_vs_dropoff_by_borough_month(star: Star) -> DataFrame:
     """Trips and revenue per borough and pickup month, in the pickup and dropoff roles.
 
-    Each role is evaluated with geography bound to its own location key, so a borough
-    filter selects by that role; the two results are full-outer-joined on the month and
-    borough, NULL-safe so that a NULL borough name meets itself.
+    Each role binds geography to its own location key, so a borough filter selects by
+    that role. Both roles come from one scan of the fact: every trip contributes one
+    (role, location) entry per role, the entries are aggregated per day, role and
+    location, and the small result is joined to the calendar and the geography.
     """
-    month = ["year", "month_number", "borough"]
-
-    def by_role(role: str) -> DataFrame:
-        key = f"{role}_location_key"
-        return evaluate(
-            star.fact,
-            [(f"{role}_trips", "trips"), (f"{role}_revenue", "revenue")],
-            [F.col("pickup_date_key"), F.col(key)],
-            _chain(_join_dates(star), _join_geography(star, key)),
-            month,
+    roles = F.explode(
+        F.array(
+            F.struct(F.lit("pickup").alias("role"), F.col("pickup_location_key").alias("loc")),
+            F.struct(F.lit("dropoff").alias("role"), F.col("dropoff_location_key").alias("loc")),
         )
+    ).alias("r")
+    per_key = (
+        star.fact.select("pickup_date_key", "total_amount", roles)
+        .groupBy("pickup_date_key", F.col("r.role").alias("role"), F.col("r.loc").alias("loc"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue"))
+    )
+    geo = star.geography()
+    joined = _join_dates(star)(per_key).join(geo, F.col("loc") == geo["location_key"], "inner")
 
-    pu = by_role("pickup")
-    do = by_role("dropoff").select(*[F.col(c).alias(f"d_{c}") for c in month], "dropoff_trips", "dropoff_revenue")
-    cond = None
-    for c in month:
-        part = pu[c].eqNullSafe(do[f"d_{c}"])
-        cond = part if cond is None else cond & part
-    joined = pu.join(do, cond, "full_outer")
-    return joined.select(
-        *[F.coalesce(pu[c], do[f"d_{c}"]).alias(c) for c in month],
-        "pickup_trips",
-        "pickup_revenue",
-        "dropoff_trips",
-        "dropoff_revenue",
-    ).orderBy("year", "month_number", F.col("borough").asc_nulls_last())
+    def role_total(role: str, value: str) -> Column:
+        return F.sum(F.when(F.col("role") == role, F.col(value)))
+
+    return (
+        joined.groupBy("year", "month_number", "borough")
+        .agg(
+            role_total("pickup", "n").cast("long").alias("pickup_trips"),
+            role_total("pickup", "revenue").alias("pickup_revenue"),
+            role_total("dropoff", "n").cast("long").alias("dropoff_trips"),
+            role_total("dropoff", "revenue").alias("dropoff_revenue"),
+        )
+        .orderBy("year", "month_number", F.col("borough").asc_nulls_last())
+    )

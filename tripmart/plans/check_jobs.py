@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators import checks
 from tripmart.operators import dimensions as dims
 from tripmart.plans.inputs import Layers
-from tripmart.plans.warehouse_jobs import warehouse
+from tripmart.plans.warehouse_jobs import build_warehouse, warehouse
 
 
 def row_count_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +53,26 @@ def monthly_revenue_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every check and store one result row per check; failures are rows, not errors."""
+    """Check the stored warehouse and store one result row per check.
+
+    The warehouse is rebuilt from the input folder first, so the checks see the tables a
+    build writes; every check then reads stored tables instead of re-cleaning the raw
+    trips. A failing check is a row, never an error.
+    """
     layers = Layers(spark, data_dir)
+    t = build_warehouse(spark, data_dir)
+    staged, fact, dates = t["stage_trips"], t["fact_trip"], t["dim_date"]
     results = checks.validation_suite(
         [
-            checks.row_count_checks(layers.raw, layers.staged, layers.fact),
-            checks.staging_rule_checks(layers.staged, layers.limits),
-            checks.derivation_checks(layers.staged),
-            _foreign_keys(layers),
-            checks.reconciliation_checks(layers.staged, layers.fact),
-            checks.monthly_revenue_check(layers.staged, layers.fact, layers.dim_date),
+            checks.row_count_checks(layers.raw, staged, fact),
+            checks.staging_rule_checks(staged, layers.limits),
+            checks.derivation_checks(staged),
+            checks.warehouse_foreign_key_checks(
+                fact, dates, t["dim_time"], t["dim_location"], t["dim_borough"],
+                t["dim_payment_type"], t["dim_rate_code"], t["dim_vendor"],
+            ),
+            checks.reconciliation_checks(staged, fact),
+            checks.monthly_revenue_check(staged, fact, dates),
         ]
     )
     return warehouse(spark, data_dir).write("check_results", results.coalesce(1))

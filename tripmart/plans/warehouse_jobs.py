@@ -24,6 +24,9 @@ from tripmart.sources.warehouse import Warehouse
 
 RAW_TABLE = "raw_trips"
 
+# The stored fact is partitioned by pickup day, so date-bounded reads prune whole folders.
+FACT_PARTITIONING = ["pickup_date_key"]
+
 # The twelve tables of a warehouse build, in build order.
 WAREHOUSE_TABLES = [
     "stage_trips",
@@ -69,7 +72,7 @@ def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged trips, number them into the fact and store the fact."""
     wh = warehouse(spark, data_dir)
     staged = _stored_staged(spark, data_dir, wh)
-    return wh.write("fact_trip", number_fact(staged))
+    return wh.write("fact_trip", number_fact(staged), partition_by=FACT_PARTITIONING)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +145,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     out["dim_payment_type"] = wh.write("dim_payment_type", dims.dim_payment_type(staged))
     out["dim_rate_code"] = wh.write("dim_rate_code", dims.dim_rate_code(staged))
     out["dim_vendor"] = wh.write("dim_vendor", dims.dim_vendor(staged))
-    out["fact_trip"] = fact = wh.write("fact_trip", number_fact(staged), partition_by=None)
+    out["fact_trip"] = fact = wh.write("fact_trip", number_fact(staged), partition_by=FACT_PARTITIONING)
     out["agg_location_flows"] = wh.write("agg_location_flows", aggs.agg_location_flows(fact))
     out["agg_daily_demand"] = wh.write("agg_daily_demand", aggs.agg_daily_demand(fact, dates))
     out["agg_daily_borough_demand"] = wh.write(

@@ -22,13 +22,17 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored table, read back."""
-        columns = df.columns
+        """Replace table ``name`` with ``df`` and return the stored table, read back.
+
+        The table is read back under the schema it was written with, so partition
+        columns keep their types and the columns keep their order.
+        """
+        schema = df.schema
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name, columns)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))
