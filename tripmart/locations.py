@@ -36,11 +36,16 @@ def warehouse_root(spark: SparkSession, data_dir: str | None = None) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    A session without one gets a ``_checkpoints`` folder under the warehouse root, which
+    is shared storage like the warehouse itself; it is registered with the SparkContext
+    so that ``DataFrame.checkpoint`` uses it too.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to shared storage for this session"
-        )
+        root = _join(warehouse_root(spark), "_checkpoints")
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

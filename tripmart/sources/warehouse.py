@@ -38,6 +38,26 @@ class Warehouse:
         df = self.spark.read.parquet(self.path(name))
         return df.select(*columns) if columns else df
 
+    def tables(self) -> DataFrame:
+        """``table_name`` of every stored table directly under the root."""
+        names = []
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            for status in fs.listStatus(path):
+                name = status.getPath().getName()
+                if status.isDirectory() and not name.startswith(("_", ".")) and self.exists(name):
+                    names.append(name)
+        return self.spark.createDataFrame([(n,) for n in sorted(names)], "table_name string")
+
+    def describe(self, name: str) -> DataFrame:
+        """``column_name, column_type`` of a stored table, in stored order."""
+        fields = self.read(name).schema.fields
+        return self.spark.createDataFrame(
+            [(f.name, f.dataType.simpleString()) for f in fields], "column_name string, column_type string"
+        )
+
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name)).schema
