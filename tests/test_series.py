@@ -65,8 +65,8 @@ def test_history_filter_lag_threshold(spark):
     for days, eligible in ((103, False), (104, True)):
         rows = series(spark, daily(spark, "A", D(2025, 1, 1), [3] * days))
         rep = sr.validate_daily_series(rows, ["series_key"])
-        comp = sr.complete_daily_series(sr.usable_rows(rows, rep, ["series_key"], "date", "total_trips"), ["series_key"])
-        h = sr.min_history_filter(rep, comp, ["series_key"]).first()
+        usable = sr.usable_rows(rows, rep, ["series_key"], "date", "total_trips")
+        h = sr.min_history_filter(rep, ["series_key"], sr.global_date_range(usable)).first()
         assert h["lag_eligible"] is eligible
         assert h["calendar_eligible"] is True
 

@@ -5,7 +5,9 @@
 shuffle and without any hot key: each input partition counts its rows, a running total
 over the per-partition counts (one row per partition) gives each partition its offset,
 and a row's id is its offset plus its position inside the partition. Run it over a
-stored table, so that every evaluation sees the same partitions in the same order.
+deterministic input - a file scan with filters and projections, or a stored table - so
+that every evaluation sees the same partitions in the same order; not over the output of
+a shuffle, whose row order within a partition may change between evaluations.
 """
 
 from __future__ import annotations

@@ -182,20 +182,23 @@ def lag_features(df: DataFrame, keys: list[str], date: str = "date", value: str
 
 
 def min_history_filter(
-    report: DataFrame, complete: DataFrame, keys: list[str], min_rows: int = MIN_MODEL_ROWS, warmup: int = LAG_WARMUP_ROWS
+    report: DataFrame,
+    keys: list[str],
+    date_range: tuple | None,
+    min_rows: int = MIN_MODEL_ROWS,
+    warmup: int = LAG_WARMUP_ROWS,
 ) -> DataFrame:
-    """Per usable series: rows available to the calendar models and to the lag model."""
-    complete_rows = complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("_complete"))
+    """Per usable series: rows available to the calendar models and to the lag model.
+
+    Calendar models use a dense series' own rows; the lag model uses the series filled
+    to the global ``date_range`` of all usable series, less the warm-up rows. Every usable
+    series fills to the same length, so the lag rows follow from the range alone.
+    """
     usable = report.filter(F.col("is_usable"))
-    if keys:
-        joined = usable.join(complete_rows, keys, "left")
-    else:
-        # A single series: both sides have one row; join them on a constant key.
-        one = F.lit(1).alias("_series")
-        joined = usable.select("*", one).join(complete_rows.select("*", one), "_series", "left")
+    filled = 0 if date_range is None else (date_range[1] - date_range[0]).days + 1
     calendar_rows = F.when(F.col("is_dense"), F.col("rows"))
-    lag_rows = F.greatest(F.coalesce(F.col("_complete"), F.lit(0)) - warmup, F.lit(0)).cast("long")
-    return joined.select(
+    lag_rows = F.lit(max(filled - warmup, 0)).cast("long")
+    return usable.select(
         *keys,
         calendar_rows.alias("calendar_rows"),
         F.coalesce(calendar_rows >= min_rows, F.lit(False)).alias("calendar_eligible"),

@@ -47,13 +47,18 @@ class SeriesPrep:
     def usable(self) -> DataFrame:
         return cut_lineage(sr.usable_rows(self.df, self.report, self.keys, "date", self.value))
 
+    @cached_property
+    def date_range(self) -> tuple | None:
+        """First and last date over all usable series (two scalars)."""
+        return sr.global_date_range(self.usable, "date")
+
     @cached_property
     def complete(self) -> DataFrame:
-        return cut_lineage(sr.complete_daily_series(self.usable, self.keys, "date", self.value))
+        return cut_lineage(sr.complete_daily_series(self.usable, self.keys, "date", self.value, self.date_range))
 
     @cached_property
     def history(self) -> DataFrame:
-        return cut_lineage(sr.min_history_filter(self.report, self.complete, self.keys))
+        return sr.min_history_filter(self.report, self.keys, self.date_range)
 
     def _eligible(self, flag: str) -> DataFrame:
         return self.history.filter(F.col(flag)).select(*self.keys)

@@ -70,9 +70,15 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staged trips, number them into the fact and store the fact."""
+    """Number the staged trips into the fact and store it.
+
+    The staged rows come straight from the scan of the raw files, a filter and a
+    projection; both evaluations of the numbering (partition counts, then ids) see the
+    same file splits in the same order, so the ids are dense without storing the staged
+    table first.
+    """
     wh = warehouse(spark, data_dir)
-    staged = _stored_staged(spark, data_dir, wh)
+    staged = Layers(spark, data_dir).staged
     return wh.write("fact_trip", number_fact(staged).sortWithinPartitions(*FACT_SORT))
 
 
