@@ -18,18 +18,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import round_half_even, weekday_monday0
 from tripmart.locations import cut_lineage
-from tripmart.operators.series import HOLDOUT_DAYS, HORIZON_DAYS
+from tripmart.operators.series import HORIZON_DAYS
 
 Z_95 = 1.96
 
 
-def output_columns(keys: list[str], actual: str = "actual_trips", forecast: str = "forecast_trips", bounds: bool = True):
-    cols = [*keys, "date", actual, forecast]
-    if bounds:
-        cols += ["lower_ci", "upper_ci"]
-    return [*cols, "split", "model_name"]
-
-
 def _finish(df: DataFrame, keys: list[str], model_name: str, split: str) -> DataFrame:
     return df.select(
         *keys,

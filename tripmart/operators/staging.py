@@ -30,7 +30,8 @@ class CleaningLimits:
 DEFAULT_LIMITS = CleaningLimits()
 
 
-def trip_duration_minutes(df: DataFrame | None = None) -> Column:
+def trip_duration_minutes() -> Column:
+    """Whole minutes from pickup to dropoff, counted as minute boundaries crossed."""
     return minute_boundaries_crossed(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
 
 
