@@ -9,9 +9,11 @@ there are excluded, so a category unseen in training predicts like an all-zero e
 Fit. The penalised least squares problem min sum (y - b - x.beta)^2 + alpha |beta|^2
 (intercept unpenalised, no scaling) has the closed form beta = (Sxx + alpha I)^-1 Sxy on
 the centred cross products, b = mean(y) - mean(x).beta. The cross products are additive,
-so Spark computes them as one grouped aggregate per series (partial aggregation on every
-task, whatever the series' length); only the small per-series sums - at most 26 x 26 -
-reach Python, where ``mapInPandas`` solves each system with NumPy.
+so Spark computes them as one grouped aggregate per series, weekday and month (partial
+aggregation on every task, whatever the series' length); the one-hot blocks follow from
+the cell counts and sums. Only these small per-series sums - at most 84 cells of a few
+dozen numbers - reach Python, where ``mapInPandas`` assembles and solves each system
+with NumPy.
 
 Prediction is a dot product in Spark (``zip_with`` + ``aggregate``). The recursive lag
 forecast folds over the horizon inside one expression (``aggregate`` over the per-step
@@ -58,37 +60,66 @@ def design(df: DataFrame, with_lags: bool, date: str = "date") -> DataFrame:
     return df.withColumn("x", F.array(*parts))
 
 
-def _cross_product_sums(df: DataFrame, group: list[str], width: int) -> DataFrame:
-    x = [F.col("x")[i] for i in range(width)]
-    y = F.col("y")
-    sums = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")]
-    sums += [F.sum(x[i]).alias(f"sx{i}") for i in range(width)]
-    sums += [F.sum(x[i] * x[j]).alias(f"sxx{i}_{j}") for i in range(width) for j in range(i, width)]
-    sums += [F.sum(x[i] * y).alias(f"sxy{i}") for i in range(width)]
-    agg = df.groupBy(*group).agg(*sums)
-    return agg.select(
-        *group,
-        F.col("n").cast("double").alias("n"),
-        "sy",
-        F.array(*[F.col(f"sx{i}") for i in range(width)]).alias("sx"),
-        F.array(*[F.col(f"sxx{i}_{j}") for i in range(width) for j in range(i, width)]).alias("sxx"),
-        F.array(*[F.col(f"sxy{i}") for i in range(width)]).alias("sxy"),
+def _numeric_features(with_lags: bool, date: str) -> list[Column]:
+    """The plain-number part of the design, in design order."""
+    dow = weekday_monday0(F.col(date))
+    cols = [F.when(dow >= 5, 1.0).otherwise(0.0), F.weekofyear(F.col(date)).cast("double")]
+    if with_lags:
+        cols += [F.col(c).cast("double") for c in LAG_FEATURES]
+    return cols
+
+
+def _cell_sums(df: DataFrame, group: list[str], value: str, with_lags: bool, date: str) -> DataFrame:
+    """Per group, weekday and month: sums of products of ``z = [1, numeric..., y]``.
+
+    The one-hot part of the design needs no products of its own: within one
+    (weekday, month) cell its columns are constant, so every cross product involving them
+    is a count or a plain sum of that cell. One grouped aggregate with a few dozen sums
+    (partial aggregation on every task) therefore carries everything the normal
+    equations need; the cells of a group - at most 7 x 12 - are gathered into one row.
+    """
+    z = [F.lit(1.0), *_numeric_features(with_lags, date), F.col(value).cast("double")]
+    k = len(z)
+    sums = [F.sum(z[a] * z[b]).alias(f"s{a}_{b}") for a in range(k) for b in range(a, k)]
+    cells = df.groupBy(
+        *group, weekday_monday0(F.col(date)).alias("dow"), F.month(F.col(date)).alias("month")
+    ).agg(*sums)
+    packed = F.struct(
+        "dow", "month", F.array(*[F.col(f"s{a}_{b}") for a in range(k) for b in range(a, k)]).alias("s")
     )
+    return cells.groupBy(*group).agg(F.collect_list(packed).alias("cells"))
 
 
-def _solver(width: int, alpha: float, group: list[str]):
+def _solver(width: int, n_numeric: int, alpha: float, group: list[str]):
     groups = [list(range(0, 7)), list(range(7, 19))]
-    upper = np.triu_indices(width)
+    k = n_numeric + 2
+    pairs = [(a, b) for a in range(k) for b in range(a, k)]
+    # Position of each z entry in the extended vector [1, x (width), y].
+    ext = [0] + [1 + 19 + i for i in range(n_numeric)] + [width + 1]
+
+    def add(m, p, q, v):
+        m[p, q] += v
+        if p != q:
+            m[q, p] += v
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             intercepts, coefs, kepts = [], [], []
-            for n, sy, sx, sxx, sxy in zip(pdf["n"], pdf["sy"], pdf["sx"], pdf["sxx"], pdf["sxy"]):
-                sx = np.asarray(sx, dtype=float)
-                xx = np.zeros((width, width))
-                xx[upper] = np.asarray(sxx, dtype=float)
-                xx = xx + np.triu(xx, 1).T
-                xy = np.asarray(sxy, dtype=float)
+            for cells in pdf["cells"]:
+                m = np.zeros((width + 2, width + 2))
+                for cell in cells:
+                    s = dict(zip(pairs, cell["s"]))
+                    day, month = 1 + int(cell["dow"]), 1 + 7 + int(cell["month"]) - 1
+                    for (a, b), v in s.items():
+                        add(m, ext[a], ext[b], v)
+                    for b in range(k):
+                        add(m, day, ext[b], s[(0, b)])
+                        add(m, month, ext[b], s[(0, b)])
+                    add(m, day, day, s[(0, 0)])
+                    add(m, month, month, s[(0, 0)])
+                    add(m, day, month, s[(0, 0)])
+                n, sx, sy = m[0, 0], m[0, 1 : width + 1], m[0, width + 1]
+                xx, xy = m[1 : width + 1, 1 : width + 1], m[1 : width + 1, width + 1]
                 keep = np.ones(width, dtype=bool)
                 for members in groups:
                     seen = [i for i in members if sx[i] > 0]
@@ -126,9 +157,9 @@ def fit_ridge(
     feature is dropped or unseen), kept (array<boolean>)``.
     """
     width = len(feature_names(with_lags))
-    rows = design(df, with_lags, date).select(*group, "x", F.col(value).cast("double").alias("y"))
-    sums = _cross_product_sums(rows, group, width)
-    group_fields = [f for f in sums.schema.fields if f.name in group]
+    n_numeric = width - 19
+    cells = _cell_sums(df, group, value, with_lags, date)
+    group_fields = [f for f in cells.schema.fields if f.name in group]
     schema = StructType(
         [
             *group_fields,
@@ -137,7 +168,7 @@ def fit_ridge(
             StructField("kept", ArrayType(BooleanType())),
         ]
     )
-    return sums.mapInPandas(_solver(width, alpha, group), schema)
+    return cells.mapInPandas(_solver(width, n_numeric, alpha, group), schema)
 
 
 def dot(coef: Column, x: Column) -> Column:
