@@ -171,3 +171,12 @@ def test_fact_trip_job_matches_staged_rows_with_dense_ids(spark, sf001):
     mine = df.drop("trip_id")
     assert mine.columns == cols
     assert_same_rows([tuple(r) for r in mine.collect()], ref, cols)
+
+
+def test_code_dimensions_from_one_scan_equal_separate_builds(spark):
+    staged = stage_trips(trips(spark, [trip(payment_type=None, RatecodeID=99, VendorID=7), trip(), trip(payment_type=4)]))
+    together = dims.code_dimensions(dims.code_pairs(staged))
+    separate = (dims.dim_payment_type(staged), dims.dim_rate_code(staged), dims.dim_vendor(staged))
+    for a, b in zip(together, separate):
+        assert a.schema == b.schema
+        assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)

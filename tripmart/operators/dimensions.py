@@ -132,6 +132,46 @@ def _code_dimension(staged: DataFrame, column: str, prefix: str, labels: dict[in
     )
 
 
+CODE_KINDS = [
+    ("payment_type", "payment_type", PAYMENT_TYPE_LABELS),
+    ("rate_code", "RatecodeID", RATE_CODE_LABELS),
+    ("vendor", "VendorID", VENDOR_LABELS),
+]
+
+
+def code_pairs(staged: DataFrame) -> DataFrame:
+    """Distinct (code kind, code) pairs of the staged trips, from one scan.
+
+    Each trip contributes its payment-type, rate-code and vendor codes; the distinct pairs
+    are at most the size of the three code domains. Materialise the result once and
+    derive all three code dimensions from it with ``code_dimensions``.
+    """
+    return (
+        staged.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).cast("long").alias("code")) for k, c, _ in CODE_KINDS])
+            ).alias("p")
+        )
+        .select("p.kind", "p.code")
+        .distinct()
+    )
+
+
+def code_dimensions(pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The payment-type, rate-code and vendor dimensions from ``code_pairs``."""
+    types = {"payment_type": "bigint", "rate_code": "bigint", "vendor": "int"}
+    out = []
+    for kind, _, labels in CODE_KINDS:
+        code = F.col("code").cast(types[kind])
+        key_name = f"{kind}_code" if kind == "payment_type" else f"{kind}_id"
+        out.append(
+            pairs.filter(F.col("kind") == kind).select(
+                code.alias(f"{kind}_key"), code.alias(key_name), code_label(code, labels).alias(f"{kind}_desc")
+            )
+        )
+    return out[0], out[1], out[2]
+
+
 def dim_payment_type(staged: DataFrame) -> DataFrame:
     """Payment codes present in staging (NULL included) with their descriptions."""
     return _code_dimension(staged, "payment_type", "payment_type", PAYMENT_TYPE_LABELS)

@@ -1,8 +1,9 @@
-"""Approximate summaries with bounded error: quantiles per borough, distinct routes per day.
+"""Summaries with bounded error: quantiles per borough, distinct routes per day.
 
-Both are mergeable sketches (quantile summaries and HyperLogLog++), so they aggregate
-partially on every task before the shuffle; a borough or day holding a large share of
-the trips costs one small sketch per task, not a large group.
+Quantiles use mergeable quantile summaries that aggregate partially on every task before
+the shuffle, so a borough holding a large share of the trips costs one small summary per
+task, not a large group. Distinct routes are counted exactly by default, since the key
+space (day x zone pair) is small; a HyperLogLog++ variant is available.
 """
 
 from __future__ import annotations
@@ -50,14 +51,30 @@ def trip_quantiles_by_borough(fact: DataFrame, locations: DataFrame, boroughs: D
     ).orderBy(F.col("borough").asc_nulls_last())
 
 
-def distinct_routes_by_day(fact: DataFrame) -> DataFrame:
-    """Exact trips and estimated distinct directed zone pairs per pickup day."""
-    pair = F.struct("pickup_location_key", "dropoff_location_key")
-    return (
-        fact.groupBy("pickup_date_key")
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.approx_count_distinct(pair, DISTINCT_RSD).alias("distinct_routes"),
+def distinct_routes_by_day(fact: DataFrame, exact: bool = True) -> DataFrame:
+    """Exact trips and the number of distinct directed zone pairs per pickup day.
+
+    By default the count is exact and costs less than a sketch: the trips are reduced to
+    their distinct (day, pickup, dropoff) triples with map-side aggregation - at most
+    days x zones^2 of them, whatever the number of trips - and the triples are then
+    counted per day. ``exact=False`` uses a HyperLogLog++ sketch per day instead
+    (relative standard deviation ``DISTINCT_RSD``).
+    """
+    if not exact:
+        pair = F.struct("pickup_location_key", "dropoff_location_key")
+        return (
+            fact.groupBy("pickup_date_key")
+            .agg(
+                F.count(F.lit(1)).alias("trips"),
+                F.approx_count_distinct(pair, DISTINCT_RSD).alias("distinct_routes"),
+            )
+            .orderBy("pickup_date_key")
         )
+    triples = fact.groupBy("pickup_date_key", "pickup_location_key", "dropoff_location_key").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return (
+        triples.groupBy("pickup_date_key")
+        .agg(F.sum("n").cast("long").alias("trips"), F.count(F.lit(1)).alias("distinct_routes"))
         .orderBy("pickup_date_key")
     )

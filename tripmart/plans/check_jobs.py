@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.locations import cut_lineage
 from tripmart.operators import checks
 from tripmart.operators import dimensions as dims
 from tripmart.plans.inputs import Layers
@@ -32,9 +33,7 @@ def _foreign_keys(layers: Layers) -> DataFrame:
         layers.dim_time,
         layers.dim_location,
         layers.dim_borough,
-        dims.dim_payment_type(staged),
-        dims.dim_rate_code(staged),
-        dims.dim_vendor(staged),
+        *dims.code_dimensions(cut_lineage(dims.code_pairs(staged))),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.locations import cut_lineage
 from tripmart.operators import aggregates as aggs
 from tripmart.operators import dimensions as dims
 from tripmart.operators import profiling as prof
@@ -56,7 +57,7 @@ def late_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
-    staged = layers.staged
+    payment_types, rate_codes, vendors = dims.code_dimensions(cut_lineage(dims.code_pairs(layers.staged)))
     return prof.row_counts(
         {
             "fact_trip": layers.fact,
@@ -64,9 +65,9 @@ def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "dim_time": layers.dim_time,
             "dim_borough": layers.dim_borough,
             "dim_location": layers.dim_location,
-            "dim_payment_type": dims.dim_payment_type(staged),
-            "dim_rate_code": dims.dim_rate_code(staged),
-            "dim_vendor": dims.dim_vendor(staged),
+            "dim_payment_type": payment_types,
+            "dim_rate_code": rate_codes,
+            "dim_vendor": vendors,
         }
     )
 
