@@ -12,8 +12,8 @@ schema), and for every micro-batch aggregates the batch into additive partials p
   partial adds to its own day or hour window whenever it arrives;
 * the current result is the sum of all partials per key, a small aggregate.
 
-Checkpoints live under the session's checkpoint folder, in a folder derived from the
-output location, so each output has its own progress.
+The stream's checkpoint lives in the output folder (``_checkpoint``), next to the
+partials it describes, so progress and results are always kept or replaced together.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.locations import checkpoint_path
 from tripmart.operators.staging import DEFAULT_LIMITS, passes_all_rules
 from tripmart.sources.schemas import RAW_TRIP_SCHEMA
 
@@ -45,7 +44,8 @@ class Rollup:
     ) -> DataFrame:
         """Process every file under ``source_dir`` matching ``file_glob``; return the result."""
         digest = hashlib.sha1(output.encode()).hexdigest()[:16]
-        checkpoint = checkpoint_path(spark, "streams", f"{self.name}-{digest}")
+        # The stream's progress lives beside its output, so the two always move together.
+        checkpoint = f"{output.rstrip('/')}/_checkpoint"
         partial_path = f"{output.rstrip('/')}/partials"
         stream = (
             spark.readStream.schema(RAW_TRIP_SCHEMA)
