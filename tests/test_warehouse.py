@@ -180,3 +180,18 @@ def test_code_dimensions_from_one_scan_equal_separate_builds(spark):
     for a, b in zip(together, separate):
         assert a.schema == b.schema
         assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
+
+
+def test_measure_binds_grouping_and_filter_to_the_role(spark):
+    rows = [trip(PULocationID=1, DOLocationID=2, total_amount=10.0), trip(PULocationID=1, DOLocationID=3, total_amount=20.0),
+            trip(PULocationID=2, DOLocationID=1, total_amount=5.0, payment_type=2)]
+    star = _star(spark, rows)
+    by_pickup = {r["borough"]: r for r in reports.measure(star, ["trips", "revenue"], ["borough"]).collect()}
+    assert (by_pickup["Northgate"]["trips"], by_pickup["Northgate"]["revenue"]) == (2, 30.0)
+    riverside_dropoffs = reports.measure(star, ["trips"], ["month_name"], where=F.col("borough") == "Riverside", role="dropoff")
+    assert [tuple(r) for r in riverside_dropoffs.collect()] == [("March", 2)]
+    cash = reports.measure(star, ["trips", "avg_revenue_per_trip"], ["payment_type_desc"],
+                           where=F.col("payment_type_desc") == "Cash").collect()
+    assert [tuple(r) for r in cash] == [("Cash", 1, 5.0)]
+    total = reports.measure(star, ["trips", "tip_pct_of_fare"]).first()
+    assert total["trips"] == 3

@@ -470,3 +470,67 @@ def pickup_vs_dropoff_by_borough_month(star: Star) -> DataFrame:
         )
         .orderBy("year", "month_number", F.col("borough").asc_nulls_last())
     )
+
+
+# ---------------------------------------------------------------- general measure evaluation
+
+_DATE_ATTRIBUTES = {
+    "full_date", "year", "quarter", "month_number", "week_of_year", "day_of_month", "day_of_week",
+    "year_month", "year_quarter", "month_name", "month_short_name", "day_name", "day_short_name",
+    "is_weekend", "is_weekday", "is_month_start", "is_month_end", "season",
+}
+_TIME_ATTRIBUTES = {"hour_24", "time_label", "day_period", "is_peak_commute_hour"}
+_GEO_ATTRIBUTES = {"borough", "borough_key", "zone_name", "service_zone", "location_id"}
+_CODE_ATTRIBUTES = {
+    "payment_type_desc": ("payment_type_key", PAYMENT_TYPE_LABELS),
+    "rate_code_desc": ("rate_code_key", RATE_CODE_LABELS),
+    "vendor_desc": ("vendor_key", VENDOR_LABELS),
+}
+
+
+def measure(
+    star: Star,
+    names: list[str | tuple[str, str]],
+    by: list[str] = (),
+    where: Column | None = None,
+    role: str = "pickup",
+) -> DataFrame:
+    """Evaluate named measures for any grouping of dimension attributes and any filter.
+
+    ``by`` may name calendar attributes (pickup date), hour attributes (pickup hour),
+    geography attributes (bound to the ``role`` location: pickup or dropoff) and code
+    descriptions. ``where`` may test those attributes and the fact's foreign keys; it is
+    applied to the per-key aggregate, where every attribute is constant, so a geography
+    filter selects by the same role as the grouping. Measures are those of
+    ``measures.MEASURES``.
+    """
+    attrs = set(by) | (set(_referenced(where)) if where is not None else set())
+    keys: list[str] = []
+    steps = []
+    if attrs & _DATE_ATTRIBUTES:
+        keys.append("pickup_date_key")
+        steps.append(_join_dates(star))
+    if attrs & _TIME_ATTRIBUTES:
+        keys.append("pickup_time_key")
+        steps.append(_join_times(star))
+    if attrs & _GEO_ATTRIBUTES:
+        key = f"{role}_location_key"
+        keys.append(key)
+        steps.append(_join_geography(star, key))
+    fact_filter = None
+    for attr, (key, labels) in _CODE_ATTRIBUTES.items():
+        if attr in attrs:
+            keys.append(key)
+            steps.append(lambda pre, a=attr, k=key, lab=labels: pre.withColumn(a, code_label(F.col(k), lab)))
+            part = F.col(key).isNotNull()
+            fact_filter = part if fact_filter is None else fact_filter & part
+    if where is not None:
+        steps.append(lambda pre: pre.filter(where))
+    return evaluate(star.fact, names, keys, _chain(*steps) if steps else None, list(by), where=fact_filter)
+
+
+def _referenced(condition: Column) -> list[str]:
+    """Column names a condition mentions (as written in its SQL text)."""
+    text = str(condition)
+    names = _DATE_ATTRIBUTES | _TIME_ATTRIBUTES | _GEO_ATTRIBUTES | set(_CODE_ATTRIBUTES)
+    return [n for n in names if n in text]
