@@ -169,3 +169,16 @@ def test_metrics(spark):
     out = {r["k"]: r for r in forecast_metrics(df, ["k"], "y", "f").collect()}
     assert (out["a"]["mae"], out["a"]["rmse"], out["a"]["mape_pct"]) == (2.0, 2.0, 20.0)
     assert out["z"]["mape_pct"] is None
+
+
+def test_citywide_metrics_follow_its_backtest(spark, sf001):
+    from tripmart.plans import forecast_jobs
+
+    fc_rows = forecast_jobs.ridge_lags_citywide(spark, sf001).toPandas()
+    back = fc_rows[fc_rows.split == "backtest"]
+    assert len(back) == 30 and (fc_rows.split == "future").sum() == 30
+    m = forecast_jobs.ridge_lags_citywide_metrics(spark, sf001).first()
+    err = (back["actual_trips"] - back["forecast_trips"]).astype(float)
+    assert m["mae"] == pytest.approx(round(float(np.abs(err).mean()), 2), abs=0.006)
+    assert m["rmse"] == pytest.approx(round(float(np.sqrt((err ** 2).mean())), 2), abs=0.006)
+    assert m["test_rows"] == 30 and m["model_name"] == "ridge_calendar_lags"

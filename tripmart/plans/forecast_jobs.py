@@ -169,7 +169,13 @@ def _train_rows(rows: DataFrame, keys: list[str], holdout: int = sr.HOLDOUT_DAYS
 def _scored(forecasts: DataFrame, train_rows: DataFrame, keys: list[str], actual: str, forecast: str) -> DataFrame:
     backtest = forecasts.filter(F.col("split") == "backtest")
     m = forecast_metrics(backtest, [*keys, "model_name"], actual, forecast)
-    return m.join(train_rows, keys, "inner").select(
+    if keys:
+        joined = m.join(train_rows, keys, "inner")
+    else:
+        # A single series: one metrics row per model and one training count.
+        one = F.lit(1).alias("_series")
+        joined = m.select("*", one).join(train_rows.select("*", one), "_series", "inner")
+    return joined.select(
         *keys,
         "model_name",
         "train_rows",
@@ -267,8 +273,8 @@ def series_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lag_metrics(rows, dm.lag_ridge_backtest(rows, KEYS, "total_trips", LAG_MODEL), KEYS)
 
 
-def ridge_lags_citywide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city-wide daily trip series from the staged trips, modelled by the lag ridge."""
+def _citywide(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The city-wide lag model's rows and its backtest + future forecasts."""
     layers = Layers(spark, data_dir)
     daily = daily_demand(layers.fact, layers.dim_date).select(F.col("full_date").alias("date"), "total_trips")
     complete = sr.complete_daily_series(cut_lineage(daily), [], "date", "total_trips")
@@ -281,7 +287,18 @@ def ridge_lags_citywide(spark: SparkSession, data_dir: str) -> DataFrame:
     models = dm.lag_ridge_models(rows, [], "total_trips", with_future=True)
     back = dm.lag_ridge_backtest(rows, [], "total_trips", CITYWIDE_LAG_MODEL, models)
     ahead = dm.lag_ridge_future(rows, [], "total_trips", CITYWIDE_LAG_MODEL, models=models)
-    return back.unionByName(ahead).select(*FORECAST_COLUMNS)
+    return rows, back.unionByName(ahead).select(*FORECAST_COLUMNS)
+
+
+def ridge_lags_citywide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city-wide daily trip series from the staged trips, modelled by the lag ridge."""
+    return _citywide(spark, data_dir)[1]
+
+
+def ridge_lags_citywide_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE and MAPE of the city-wide lag model's 30-day backtest (one row)."""
+    rows, forecasts = _citywide(spark, data_dir)
+    return _lag_metrics(rows, forecasts, [])
 
 
 def forecast_borough_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import reports
 from tripmart.operators.aggregates import agg_location_flows
+from tripmart.operators.measures import DASHBOARD_MEASURES
 from tripmart.plans.inputs import Layers
 
 
@@ -117,3 +118,18 @@ def measures_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_vs_dropoff_by_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pickup_vs_dropoff_by_borough_month(_star(spark, data_dir))
+
+
+def measures_by_dropoff_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen dashboard measures per borough, geography bound to the dropoff."""
+    return reports.measure(_star(spark, data_dir), DASHBOARD_MEASURES, ["borough"], role="dropoff").orderBy("borough")
+
+
+def revenue_by_service_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean amount per pickup service zone, highest revenue first."""
+    out = reports.measure(
+        _star(spark, data_dir),
+        [("total_trips", "trips"), ("total_revenue", "revenue"), ("avg_trip_amount", "avg_trip_amount")],
+        ["service_zone"],
+    )
+    return out.orderBy(out["total_revenue"].desc(), "service_zone")

@@ -1,0 +1,3 @@
+SELECT g.service_zone, count(*) AS total_trips, sum(f.total_amount) AS total_revenue, avg(f.total_amount) AS avg_trip_amount
+FROM fact AS f JOIN geo AS g ON f.pickup_location_key = g.location_key
+GROUP BY g.service_zone ORDER BY total_revenue DESC, g.service_zone
