@@ -1,4 +1,4 @@
-SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, sum(a.total_trips) AS total_trips,
+SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, CAST(sum(a.total_trips) AS BIGINT) AS total_trips,
        sum(a.total_revenue) AS total_revenue, count(*) AS zone_pairs
 FROM agg_location_flows AS a
 JOIN geo AS p ON a.pickup_location_key = p.location_key
