@@ -57,16 +57,21 @@ def agg_daily_demand(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return finish_daily(daily_partials(fact), dates)
 
 
-def agg_daily_borough_demand(fact: DataFrame, dates: DataFrame, locations: DataFrame, boroughs: DataFrame) -> DataFrame:
+def agg_daily_borough_demand(
+    fact: DataFrame, dates: DataFrame, locations: DataFrame, boroughs: DataFrame, *extra_keys: str
+) -> DataFrame:
     """Trips per pickup day and pickup borough, for the pairs with trips.
 
     Inner joins throughout: a pickup id without a location row drops out and an id with
-    two location rows counts twice.
+    two location rows counts twice. ``extra_keys`` (fact columns) split the counts
+    further and lead the output.
     """
-    per_key = fact.groupBy("pickup_date_key", "pickup_location_key").agg(F.count(F.lit(1)).alias("n"))
+    per_key = fact.groupBy(*extra_keys, "pickup_date_key", "pickup_location_key").agg(F.count(F.lit(1)).alias("n"))
     geo = location_with_borough(locations, boroughs).select("location_key", "borough")
     d = F.broadcast(dates.select("date_key", "full_date"))
     joined = per_key.join(geo, per_key["pickup_location_key"] == geo["location_key"], "inner").join(
         d, per_key["pickup_date_key"] == d["date_key"], "inner"
     )
-    return joined.groupBy("date_key", "full_date", "borough").agg(F.sum("n").cast("long").alias("total_trips"))
+    return joined.groupBy(*extra_keys, "date_key", "full_date", "borough").agg(
+        F.sum("n").cast("long").alias("total_trips")
+    )

@@ -45,8 +45,12 @@ FACT_MEASURE_COLUMNS = [
 FACT_COLUMNS = ["trip_id", *FACT_MEASURE_COLUMNS]
 
 
-def fact_measures(staged: DataFrame) -> DataFrame:
-    """Staged trips -> fact columns without the surrogate id."""
+def fact_measures(staged: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Staged trips -> fact columns without the surrogate id.
+
+    ``carry`` names staged columns to keep after the fact columns (such as the delivery
+    file, for loads that work file by file).
+    """
     return staged.select(
         date_key(F.col("pickup_date")).alias("pickup_date_key"),
         date_key(F.col("dropoff_date")).alias("dropoff_date_key"),
@@ -70,6 +74,7 @@ def fact_measures(staged: DataFrame) -> DataFrame:
         "cbd_congestion_fee",
         "Airport_fee",
         "total_amount",
+        *carry,
     )
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.locations import cut_lineage
 from tripmart.operators import aggregates as aggs
 from tripmart.operators.fact import fact_measures
 from tripmart.operators.staging import DEFAULT_LIMITS, CleaningLimits, stage_trips
@@ -36,24 +37,39 @@ def delivery_files(raw: DataFrame) -> list[str]:
 
 
 class _Manifest:
-    """An append-only table of (source_file, phase) records."""
+    """Which delivery files reached which phase, as one marker file per (file, phase).
+
+    Markers are created directly on the warehouse file system: recording a phase is a
+    single small file creation, not a Spark job, and listing the folder reads them all.
+    File names are hex-encoded so any delivery name is a safe path.
+    """
 
     def __init__(self, wh: Warehouse, name: str):
         self.wh = wh
-        self.name = name
+        self.root = wh.path(name)
+
+    def _fs(self):
+        sc = self.wh.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(self.root)
+        return sc._jvm, path, path.getFileSystem(sc._jsc.hadoopConfiguration())
 
     def phases(self) -> dict[str, set[str]]:
-        if not self.wh.exists(self.name):
-            return {}
+        jvm, root, fs = self._fs()
         out: dict[str, set[str]] = {}
-        for row in self.wh.read(self.name).distinct().collect():
-            out.setdefault(row["source_file"], set()).add(row["phase"])
+        if not fs.exists(root):
+            return out
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if "=" not in name or name.startswith("."):
+                continue
+            phase, encoded = name.split("=", 1)
+            out.setdefault(bytes.fromhex(encoded).decode("utf-8"), set()).add(phase)
         return out
 
     def record(self, source_file: str, phase: str) -> None:
-        spark = self.wh.spark
-        row = spark.createDataFrame([(source_file, phase)], "source_file string, phase string")
-        row.coalesce(1).write.mode("append").parquet(self.wh.path(self.name))
+        jvm, root, fs = self._fs()
+        marker = jvm.org.apache.hadoop.fs.Path(root, f"{phase}={source_file.encode('utf-8').hex()}")
+        fs.create(marker, True).close()
 
 
 class DailyDemandLoader:
@@ -69,32 +85,40 @@ class DailyDemandLoader:
     def loaded(self) -> set[str]:
         return {f for f, phases in self.manifest.phases().items() if "loaded" in phases}
 
-    def load(self, raw: DataFrame, source_file: str) -> bool:
-        """Load one file's rows; returns False when the file was already loaded."""
-        if source_file in self.loaded():
-            return False
-        rows = raw.filter(F.col("source_file") == source_file)
-        partial = aggs.daily_partials(fact_measures(stage_trips(rows, self.limits))).withColumn(
-            "source_file", F.lit(source_file)
-        )
+    def _write_partials(self, rows: DataFrame) -> None:
+        fact = fact_measures(stage_trips(rows, self.limits), carry=["source_file"])
+        partial = aggs.daily_partials(fact, "source_file")
         (
-            partial.coalesce(1)
-            .write.mode("overwrite")
+            partial.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_file")
             .parquet(self.wh.path(self.partials_name))
         )
+
+    def load(self, raw: DataFrame, source_file: str) -> bool:
+        """Load one file's rows; returns False when the file was already loaded."""
+        if source_file in self.loaded():
+            return False
+        self._write_partials(raw.filter(F.col("source_file") == source_file))
         self.manifest.record(source_file, "loaded")
         return True
 
     def load_pending(self, raw: DataFrame, files: list[str] | None = None) -> list[str]:
-        """Load every file not yet loaded, in the given order; returns those loaded now."""
+        """Load every file not yet loaded; returns those loaded now.
+
+        The pending files are read in one pass, but each still lands as its own unit: its
+        partials replace exactly its own partition, and it is recorded as loaded only
+        after the write. A stop before the record leaves the file pending, and loading it
+        again rewrites the same partition, so no file is ever counted twice.
+        """
         done = self.loaded()
-        loaded_now = []
-        for f in files if files is not None else delivery_files(raw):
-            if f not in done and self.load(raw, f):
-                loaded_now.append(f)
-        return loaded_now
+        pending = [f for f in (files if files is not None else delivery_files(raw)) if f not in done]
+        if not pending:
+            return []
+        self._write_partials(raw.filter(F.col("source_file").isin(pending)))
+        for f in pending:
+            self.manifest.record(f, "loaded")
+        return pending
 
     def daily_demand(self) -> DataFrame:
         """The daily aggregate over all loaded files (``agg_daily_demand`` columns)."""
@@ -133,13 +157,19 @@ class BoroughDailyMerger:
             return None
         return self.wh.read(self.table, BOROUGH_DAILY_COLUMNS)
 
-    def _file_delta(self, raw: DataFrame, source_file: str) -> DataFrame:
-        rows = raw.filter(F.col("source_file") == source_file)
-        fact = fact_measures(stage_trips(rows, self.limits))
-        return aggs.agg_daily_borough_demand(fact, self.dates, self.locations, self.boroughs)
-
-    def _stage(self, raw: DataFrame, source_file: str) -> None:
-        delta = self._file_delta(raw, source_file).withColumn("month_key", (F.col("date_key") / 100).cast("int"))
+    def file_deltas(self, raw: DataFrame) -> DataFrame:
+        """What merging each delivery file adds: ``source_file`` + the table's columns."""
+        fact = fact_measures(stage_trips(raw, self.limits), carry=["source_file"])
+        return aggs.agg_daily_borough_demand(fact, self.dates, self.locations, self.boroughs, "source_file")
+
+    def _stage(self, raw: DataFrame, source_file: str, deltas: DataFrame | None = None) -> None:
+        if deltas is None:
+            deltas = self.file_deltas(raw.filter(F.col("source_file") == source_file))
+        delta = (
+            deltas.filter(F.col("source_file") == source_file)
+            .select(*BOROUGH_DAILY_COLUMNS)
+            .withColumn("month_key", (F.col("date_key") / 100).cast("int"))
+        )
         current = self.stored()
         if current is None:
             merged = delta
@@ -173,8 +203,12 @@ class BoroughDailyMerger:
         )
         self.manifest.record(source_file, "committed")
 
-    def merge(self, raw: DataFrame, source_file: str) -> bool:
-        """Merge one file; returns False when it had already been merged."""
+    def merge(self, raw: DataFrame, source_file: str, deltas: DataFrame | None = None) -> bool:
+        """Merge one file; returns False when it had already been merged.
+
+        ``deltas`` may hold the precomputed ``file_deltas`` of several files, so that a
+        batch of files is read once and then merged one file at a time.
+        """
         phases = self.manifest.phases()
         # Finish any merge that was staged but not committed before starting another.
         for f, ph in sorted(phases.items()):
@@ -184,12 +218,19 @@ class BoroughDailyMerger:
         if "committed" in ph:
             return False
         if "staged" not in ph:
-            self._stage(raw, source_file)
+            self._stage(raw, source_file, deltas)
         self._commit(source_file)
         return True
 
     def merge_all(self, raw: DataFrame, files: list[str] | None = None) -> list[str]:
-        return [f for f in (files if files is not None else delivery_files(raw)) if self.merge(raw, f)]
+        """Merge every file not yet merged, one at a time, reading their rows once."""
+        files = files if files is not None else delivery_files(raw)
+        phases = self.manifest.phases()
+        pending = [f for f in files if "committed" not in phases.get(f, set())]
+        if not pending:
+            return []
+        deltas = cut_lineage(self.file_deltas(raw.filter(F.col("source_file").isin(pending))))
+        return [f for f in pending if self.merge(raw, f, deltas)]
 
 
 def _safe(name: str) -> str:
