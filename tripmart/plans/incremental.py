@@ -5,10 +5,11 @@ loaders keep aggregates current without rebuilding from all files:
 
 ``DailyDemandLoader``
     Keeps one additive partial aggregate per delivery file (counts and sums per pickup
-    day) in a table partitioned by file, and a manifest of loaded files. Loading a file
-    overwrites only its own partition and then records it, so a load interrupted at any
-    point can simply be repeated: the file still counts once. The daily aggregate is the
-    sum of the partials, so late rows update the day they belong to whatever the order.
+    day) in a table partitioned by file, and a manifest of loaded files. Loading files
+    overwrites only their own partitions and then records them, so a load interrupted at
+    any point can simply be repeated: every file still counts once. The daily aggregate
+    is the sum of the partials, so late rows update the day they belong to whatever the
+    order.
 
 ``BoroughDailyMerger``
     Upserts a file into a stored ``agg_daily_borough_demand`` partitioned by month. The
