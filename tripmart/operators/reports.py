@@ -15,6 +15,8 @@ Sorts carry tie-breakers on the grouping columns so every ordering is total.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -530,7 +532,7 @@ def measure(
 
 
 def _referenced(condition: Column) -> list[str]:
-    """Column names a condition mentions (as written in its SQL text)."""
+    """Dimension attributes a condition mentions, as whole words of its SQL text."""
     text = str(condition)
     names = _DATE_ATTRIBUTES | _TIME_ATTRIBUTES | _GEO_ATTRIBUTES | set(_CODE_ATTRIBUTES)
-    return [n for n in names if n in text]
+    return [n for n in names if re.search(rf"\b{n}\b", text)]
