@@ -75,3 +75,16 @@ def test_every_sql_file_names_a_job():
 
     assert len(available()) >= 70
     assert os.path.exists(os.path.join(os.path.dirname(__file__), "..", "tripmart", "plans", "sql", "warehouse_views.sql"))
+
+
+def test_ridge_fit_sends_only_per_series_sums_to_python(spark, sf001):
+    from tripmart.operators import ridge
+    from tripmart.plans import forecast_jobs
+
+    rows = forecast_jobs._prep(spark, sf001).calendar_rows
+    plan = _plan(ridge.fit_ridge(rows, ["series_key"], "total_trips", with_lags=False))
+    assert "MapInPandas" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    # The Python step sits after the per-series aggregate, never directly on the rows.
+    before_python = plan.split("MapInPandas")[1]
+    assert "HashAggregate" in before_python or "ObjectHashAggregate" in before_python or "SortAggregate" in before_python
