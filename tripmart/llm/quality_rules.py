@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.exact_dedup import without_white_space
+from tripmart.llm.storage import settled
 
 _SPACE = r"[\x20\x09-\x0D]+"
 #: Notices that say nothing about the subject of a page.
@@ -154,7 +155,7 @@ def judge_texts(
         100 * F.col("n_repeat_words") > limits.max_repeated_percent * F.col("n_words")
     )
     return counted.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("n_words_left") >= limits.min_words_left * F.col("n_words"))
+        "kept", settled(~F.col("base_failed") & (F.col("n_words_left") >= limits.min_words_left * F.col("n_words")))
     )
 
 

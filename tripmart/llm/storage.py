@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +33,13 @@ def stored(df: DataFrame, kind: str = "table") -> DataFrame:
     path = new_folder(df.sparkSession, kind)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(column: Column) -> Column:
+    """The column's own value, computed once where it stands.
+
+    Spark moves a filter on a computed column below the projection and repeats the whole
+    expression there, which multiplies the cost of nested array functions. It leaves
+    expressions that depend on the row's number where they are.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, column)
