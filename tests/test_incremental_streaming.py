@@ -37,11 +37,11 @@ def test_streaming_rollup_survives_restart_and_counts_once(spark, sf0001):
             shutil.copyfile(f"{landing}/_staging_{name}/{src}", f"{landing}/trip_records_{name}")
 
     land(files[:5])
-    first = DAILY_DEMAND.run(spark, landing, "trip_records_*", output)
+    first = DAILY_DEMAND.run(spark, f"{landing}/trip_records_*", output)
     assert first.agg(F.sum("total_trips")).first()[0] > 0
     land(files[5:])
-    after_restart = DAILY_DEMAND.run(spark, landing, "trip_records_*", output)
-    again = DAILY_DEMAND.run(spark, landing, "trip_records_*", output)
+    after_restart = DAILY_DEMAND.run(spark, f"{landing}/trip_records_*", output)
+    again = DAILY_DEMAND.run(spark, f"{landing}/trip_records_*", output)
     batch = stage_trips(raw).groupBy("pickup_date").agg(
         F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue")
     )
@@ -50,7 +50,7 @@ def test_streaming_rollup_survives_restart_and_counts_once(spark, sf0001):
     assert_same_rows([tuple(r) for r in after_restart.select(*cols).collect()], expected, cols)
     assert_same_rows([tuple(r) for r in again.select(*cols).collect()], expected, cols)
 
-    quality = QUALITY.run(spark, landing, "trip_records_*", output + "_quality")
+    quality = QUALITY.run(spark, f"{landing}/trip_records_*", output + "_quality")
     totals = quality.agg(F.sum("raw_rows"), F.sum("staged_rows")).first()
     assert (totals[0], totals[1]) == (raw.count(), stage_trips(raw).count())
 

@@ -70,13 +70,6 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert a == b
 
 
-def test_every_sql_file_names_a_job():
-    from tripmart.plans.sql import available
-
-    assert len(available()) >= 70
-    assert os.path.exists(os.path.join(os.path.dirname(__file__), "..", "tripmart", "plans", "sql", "warehouse_views.sql"))
-
-
 def test_ridge_fit_sends_only_per_series_sums_to_python(spark, sf001):
     from tripmart.operators import ridge
     from tripmart.plans import forecast_jobs

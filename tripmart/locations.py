@@ -4,12 +4,13 @@ Both come from the session so that a cluster points every job at shared storage:
 
 * the warehouse root is ``spark.tripmart.warehouse.dir`` when set, else a ``tripmart`` folder
   under ``spark.sql.warehouse.dir``;
-* the checkpoint root is ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder).
-  It is never invented here: a session without one is a configuration error.
+* the checkpoint root is ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder),
+  else a folder under the warehouse root.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -23,9 +24,13 @@ def _join(root: str, *parts: str) -> str:
 
 
 def dataset_tag(data_dir: str) -> str:
-    """A folder-safe name for an input folder, so two inputs never share tables."""
-    base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", base)
+    """A folder-safe name for an input folder: its last part and a digest of the full path.
+
+    Two folders never share tables, also when their last parts are equal.
+    """
+    path = os.path.normpath(data_dir)
+    base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(path)) or "data"
+    return f"{base}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
 def warehouse_root(spark: SparkSession, data_dir: str | None = None) -> str:

@@ -51,30 +51,15 @@ def trip_quantiles_by_borough(fact: DataFrame, locations: DataFrame, boroughs: D
     ).orderBy(F.col("borough").asc_nulls_last())
 
 
-def distinct_routes_by_day(fact: DataFrame, exact: bool = True) -> DataFrame:
-    """Exact trips and the number of distinct directed zone pairs per pickup day.
+def distinct_routes_by_day(fact: DataFrame) -> DataFrame:
+    """Exact trips and the approximate number of distinct directed zone pairs per pickup day.
 
-    By default the count is exact and costs less than a sketch: the trips are reduced to
-    their distinct (day, pickup, dropoff) triples with map-side aggregation - at most
-    days x zones^2 of them, whatever the number of trips - and the triples are then
-    counted per day. ``exact=False`` uses a HyperLogLog++ sketch per day instead
-    (relative standard deviation ``DISTINCT_RSD``).
+    Each task sends one HyperLogLog++ sketch per day, whatever its number of trips or
+    routes (relative standard deviation ``DISTINCT_RSD``).
     """
-    if not exact:
-        pair = F.struct("pickup_location_key", "dropoff_location_key")
-        return (
-            fact.groupBy("pickup_date_key")
-            .agg(
-                F.count(F.lit(1)).alias("trips"),
-                F.approx_count_distinct(pair, DISTINCT_RSD).alias("distinct_routes"),
-            )
-            .orderBy("pickup_date_key")
-        )
-    triples = fact.groupBy("pickup_date_key", "pickup_location_key", "dropoff_location_key").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    pair = F.struct("pickup_location_key", "dropoff_location_key")
     return (
-        triples.groupBy("pickup_date_key")
-        .agg(F.sum("n").cast("long").alias("trips"), F.count(F.lit(1)).alias("distinct_routes"))
+        fact.groupBy("pickup_date_key")
+        .agg(F.count(F.lit(1)).alias("trips"), F.approx_count_distinct(pair, DISTINCT_RSD).alias("distinct_routes"))
         .orderBy("pickup_date_key")
     )

@@ -197,9 +197,15 @@ def demand_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return _demand_comparison(prep, _demand_forecasts(prep))
 
 
-def forecast_daily_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the series export, forecast with three models, write forecasts and metrics."""
+def forecast_daily_demand_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Validate the series export, forecast with three models, write forecasts and metrics.
+
+    ``strict`` fails the job when any series has gaps, conflicts or nulls; otherwise such
+    series are reported and left out.
+    """
     prep = _prep(spark, data_dir)
+    if strict:
+        sr.require_all_dense(prep.report, KEYS)
     wh = warehouse(spark, data_dir)
     wh.write("forecasting/daily_series_validation", prep.report)
     eligible = prep.history.filter("calendar_eligible").limit(1).count()
@@ -237,6 +243,8 @@ def _revenue_metrics(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
 def ridge_calendar_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue forecasts per series; writes the forecasts and their metrics as CSV."""
     rows = _revenue_prep(spark, data_dir)
+    if rows.isEmpty():
+        raise sr.SeriesValidationError(f"no series has the {sr.MIN_MODEL_ROWS} dense daily rows the revenue model needs")
     wh = warehouse(spark, data_dir)
     forecasts = wh.write("forecasting/forecast_daily_revenue", _revenue_forecasts(rows))
     write_csv(forecasts, wh.path("forecasting/forecast_daily_revenue_csv"), order_by=[*KEYS, "date"])

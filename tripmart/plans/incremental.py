@@ -29,6 +29,7 @@ from tripmart.locations import cut_lineage
 from tripmart.operators import aggregates as aggs
 from tripmart.operators.fact import fact_measures
 from tripmart.operators.staging import DEFAULT_LIMITS, CleaningLimits, stage_trips
+from tripmart.sources.schemas import RAW_TRIP_SCHEMA
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -123,9 +124,12 @@ class DailyDemandLoader:
 
     def daily_demand(self) -> DataFrame:
         """The daily aggregate over all loaded files (``agg_daily_demand`` columns)."""
-        partials = self.wh.read(self.partials_name)
         loaded = list(self.loaded())
-        partials = partials.filter(F.col("source_file").isin(loaded))
+        if loaded:
+            partials = self.wh.read(self.partials_name).filter(F.col("source_file").isin(loaded))
+        else:
+            nothing = self.wh.spark.createDataFrame([], RAW_TRIP_SCHEMA)
+            partials = aggs.daily_partials(fact_measures(stage_trips(nothing), carry=["source_file"]), "source_file")
         return aggs.finish_daily(partials, self.dates)
 
 
@@ -158,6 +162,14 @@ class BoroughDailyMerger:
             return None
         return self.wh.read(self.table, BOROUGH_DAILY_COLUMNS)
 
+    def current(self) -> DataFrame:
+        """The stored table; without rows before the first merge."""
+        stored = self.stored()
+        if stored is None:
+            nothing = self.wh.spark.createDataFrame([], RAW_TRIP_SCHEMA)
+            return self.file_deltas(nothing).select(*BOROUGH_DAILY_COLUMNS)
+        return stored
+
     def file_deltas(self, raw: DataFrame) -> DataFrame:
         """What merging each delivery file adds: ``source_file`` + the table's columns."""
         fact = fact_measures(stage_trips(raw, self.limits), carry=["source_file"])

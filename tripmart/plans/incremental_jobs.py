@@ -22,4 +22,4 @@ def merge_late_trips_into_daily(spark: SparkSession, data_dir: str) -> DataFrame
     layers = Layers(spark, data_dir)
     merger = BoroughDailyMerger(warehouse(spark, data_dir), layers.dim_date, layers.dim_location, layers.dim_borough)
     merger.merge_all(layers.raw)
-    return merger.stored().select(*BOROUGH_DAILY_COLUMNS).orderBy("date_key", "borough")
+    return merger.current().select(*BOROUGH_DAILY_COLUMNS).orderBy("date_key", "borough")

@@ -29,13 +29,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def trip_files(data_dir: str) -> str:
+    """The trip table in any layout: one file, a folder of part files, or monthly files.
+
+    Batch and streaming jobs read the same pattern, so they see the same rows.
+    """
+    return f"{data_dir.rstrip('/')}/{TRIP_TABLE}*.parquet"
+
+
 @dataclass
 class Inputs:
     spark: SparkSession
     data_dir: str
 
     def raw_trips(self) -> DataFrame:
-        return read_raw_trips(self.spark, table_path(self.data_dir, TRIP_TABLE))
+        return read_raw_trips(self.spark, trip_files(self.data_dir))
 
     def zones(self) -> DataFrame:
         return read_zone_lookup(self.spark, table_path(self.data_dir, ZONE_TABLE))

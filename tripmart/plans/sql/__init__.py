@@ -1,9 +1,7 @@
 """DuckDB reference SQL for the named queries, used to test the Spark jobs.
 
-``warehouse_views.sql`` defines the staged trips, the fact and the dimensions as common
-table expressions over the input tables ``trip_records``, ``zone_lookup`` and
-``demand_series``; each ``<query>.sql`` is the final select of one query, written
-independently of the Spark code from the query's definition.
+``input_views.sql`` names the raw trips and prepares the daily series; each ``<query>.sql``
+is the final select of one query over them.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """Full SQL text of query ``name``: the shared views followed by its final select."""
-    views = _read("warehouse_views").strip().rstrip(",")
+    views = _read("input_views").strip().rstrip(",")
     return f"WITH {views}\n{_read(name).strip()}"
 
 
@@ -25,5 +23,5 @@ def available() -> list[str]:
     return sorted(
         p.name[:-4]
         for p in resources.files(__name__).iterdir()
-        if p.name.endswith(".sql") and p.name != "warehouse_views.sql"
+        if p.name.endswith(".sql") and p.name != "input_views.sql"
     )

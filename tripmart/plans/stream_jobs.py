@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans.inputs import TRIP_TABLE
+from tripmart.plans.inputs import trip_files
 from tripmart.plans.warehouse_jobs import warehouse
 from tripmart.streaming.rollups import DAILY_DEMAND, QUALITY, ZONE_HOURLY
 
 
 def _run(rollup, spark: SparkSession, data_dir: str) -> DataFrame:
     output = warehouse(spark, data_dir).path(f"streams/{rollup.name}")
-    # The trip files of the folder: the trip table itself or its monthly parts.
-    return rollup.run(spark, data_dir, f"{TRIP_TABLE}*.parquet", output)
+    return rollup.run(spark, trip_files(data_dir), output)
 
 
 def streaming_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:

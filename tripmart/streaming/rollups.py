@@ -40,25 +40,27 @@ class Rollup:
     finals: Callable[[], list[Column]]
 
     def run(
-        self, spark: SparkSession, source_dir: str, file_glob: str, output: str, max_files_per_trigger: int = 1
+        self, spark: SparkSession, source: str, output: str, max_bytes_per_trigger: int = 64 << 30
     ) -> DataFrame:
-        """Process every file under ``source_dir`` matching ``file_glob``; return the result."""
+        """Process every file that the path pattern ``source`` leads to; return the result.
+
+        A pattern may match files and folders of files. A micro-batch takes new files up to
+        ``max_bytes_per_trigger``, so many small files make few batches.
+        """
         digest = hashlib.sha1(output.encode()).hexdigest()[:16]
         # The stream's progress lives beside its output, so the two always move together.
         checkpoint = f"{output.rstrip('/')}/_checkpoint"
         partial_path = f"{output.rstrip('/')}/partials"
         stream = (
             spark.readStream.schema(RAW_TRIP_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_glob)
-            .parquet(source_dir)
+            .option("maxBytesPerTrigger", max_bytes_per_trigger)
+            .parquet(source)
         )
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             agg = self.prepare(batch).groupBy(*self.keys).agg(*[fn().alias(n) for n, fn in self.partials.items()])
             (
                 agg.withColumn("batch_id", F.lit(batch_id))
-                .coalesce(1)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
