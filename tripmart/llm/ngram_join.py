@@ -35,6 +35,9 @@ BAND_ROWS = 4
 MISS_CHANCE = 1e-9
 #: Shingles that a block of a neighbourhood holds at about the most.
 BLOCK_SHINGLES = 2_000_000
+#: Up to so many documents with neighbours (some 30 MB) are sent to the texts; beyond, texts
+#: and neighbours are shuffled to each other.
+BROADCAST_DOCUMENTS = 1_000_000
 
 
 def band_count(percent: int) -> int:
@@ -134,6 +137,8 @@ def _links(docs: DataFrame, places: DataFrame, size: int, percent: int) -> DataF
                 a, b = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
+    if places.count() <= BROADCAST_DOCUMENTS:
+        places = F.broadcast(places)
     texts = docs.join(places, "doc_id").select("doc_id", "text", "place", "block", "blocks")
     sets = texts.mapInArrow(shingle, "doc_id long, place long, block int, blocks int, shingles binary")
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
