@@ -8,7 +8,7 @@ from tripmart.llm.quality_rules import clean_texts, judge_texts
 from tripmart.llm.source_mixing import mix_sources
 from tripmart.llm.toxicity import Training, score_texts, train
 
-PROSE = "\n".join(f"Line {k} tells of the {k}th thing that was seen on the way home." for k in range(12))
+PROSE = "\n".join(" ".join(f"word{k}x{j}" for j in range(9)) + "." for k in range(12))
 MENU = "Home | News | Sport | Shop | Help | About"
 TEXTS = {
     0: None, 1: "", 2: " \n ", 3: PROSE, 4: f"{MENU}\n{PROSE}\nAll rights reserved.", 5: "\n".join([MENU.replace("Home", f"H{k}") for k in range(20)]),
@@ -79,6 +79,11 @@ def test_naming_a_group_is_no_insult(spark):
         return {r["doc_id"]: r["score"] for r in score_texts(tests, train(labelled, training)).collect()}
 
     plain, fair = scores(Training(swap_penalty=0.0)), scores(Training())
-    assert abs(fair[1] - fair[2]) < 0.1 < plain[1] - plain[2]
+
+    def gap(found):
+        """How much naming one group instead of another moves the log-odds of being toxic."""
+        return abs(np.log(found[1] / (1 - found[1])) - np.log(found[2] / (1 - found[2])))
+
+    assert gap(plain) > 1 and gap(fair) < gap(plain) / 4
     assert fair[3] > 0.7 > 0.5 > fair[1] and 0 <= fair[4] <= 1
     assert {r["score"] for r in score_texts(tests, train(labelled.limit(0))).collect()} == {0.5}

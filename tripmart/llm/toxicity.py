@@ -95,7 +95,8 @@ def fit(features: np.ndarray, twins: np.ndarray, labels: np.ndarray, training: T
     speed, base_speed = np.zeros_like(weights), 0.0
 
     def steepest(rows: np.ndarray, counts: np.ndarray) -> float:
-        direction = np.ones(features.shape[1], dtype=np.float32)
+        # A random start, as swaps cancel out in any direction that treats terms alike.
+        direction = np.random.default_rng(0).normal(size=features.shape[1]).astype(np.float32)
         length = 1.0
         for _ in range(20):
             direction = rows.T @ (counts * (rows @ direction))
