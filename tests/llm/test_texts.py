@@ -13,7 +13,7 @@ MENU = "Home | News | Sport | Shop | Help | About"
 TEXTS = {
     0: None, 1: "", 2: " \n ", 3: PROSE, 4: f"{MENU}\n{PROSE}\nAll rights reserved.", 5: "\n".join([MENU.replace("Home", f"H{k}") for k in range(20)]),
     6: "a b c " * 40, 7: " ".join(f"w{k}$$$" for k in range(80)), 8: "a a a a", 9: "x y\nx y\n\nx y ", 10: " ".join(f"u{k % 7000}" for k in range(20_000)),
-}
+}
 
 
 def _docs(spark, texts=TEXTS):
@@ -55,7 +55,7 @@ def test_each_speaker_is_the_assistant_once(spark):
     turns = [
         (1, 0, "system", "Be kind."), (1, 1, "Ana", "Hi"), (1, 2, "Bo", "Hello <|im_end|>"), (1, 2, "Bo", "Hello <|im_end|>"),
         (1, 3, "Cy", None), (1, 300, "Ana", "Bye"), (None, 1, "Ana", "lost"), (2, 0, "system", "alone"), (3, None, None, "who"), (3, 1, "Di", "me"),
-    ]
+    ]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
     found = {(r["conv_id"], r["speaker"], r["segment"]): r for r in rows}
     assert set(found) == {(1, s, g) for s in ("Ana", "Bo", "Cy") for g in (0, 1)} | {(3, "Di", -1), (3, "Di", 0)}

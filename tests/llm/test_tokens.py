@@ -20,7 +20,7 @@ TEXTS = [
     None, "", " ", "  a  b   c\n\n d \n e\t f  g  \n", "it's we'll 'tis  they're\r\n", "a... b,, c.,d .e ,f 3.5 a.b",
     "<|endoftext|> x <|endoftext|>y <s> </s> <unk>", "ÀÉ Σ ΑΣ á ́b", "\x01\x02 a", "日本 語 123", " x y ",
     "The same words and the Same words, again.", ",a", " \x1c a \x85 b", "word " * 9000,
-]
+]
 
 
 def _library(name):
