@@ -23,7 +23,7 @@ TRIPS = [
     trip(tpep_pickup_datetime=T(2024, 12, 31, 10, 0), tpep_dropoff_datetime=T(2024, 12, 31, 10, 30)),
     trip(tpep_dropoff_datetime=T(2025, 3, 4, 9, 0)),
     trip(trip_distance=-1.0, source_file="trips_2025-04.parquet"),
-]
+]
 
 
 def _folder(spark, root, rows, layout: str = "parts") -> str:
