@@ -90,3 +90,24 @@ def test_forecast_jobs_refuse_series_they_cannot_model(spark, tmp_path):
         forecast_jobs.ridge_calendar_revenue(spark, str(tmp_path))
     with pytest.raises(SeriesValidationError):
         forecast_jobs.forecast_daily_demand_job(spark, str(tmp_path), strict=True)
+
+
+def test_anomalies_by_file(spark, tmp_path):
+    # The components of a made-up trip add up to 14.25.
+    rows = [
+        *[trip(total_amount=14.25)] * 3,
+        trip(total_amount=14.254),
+        trip(total_amount=14.26),
+        trip(total_amount=None),
+        trip(total_amount=13.5, cbd_congestion_fee=None),
+        *[trip(total_amount=-14.25, payment_type=4, store_and_fwd_flag=None)] * 2,
+        trip(total_amount=14.25, source_file="trips_2025-04.parquet"),
+    ]
+    found = profile_jobs.trip_anomaly_profile(spark, _folder(spark, tmp_path, rows))
+    march, april = "trips_2025-03.parquet", "trips_2025-04.parquet"
+    assert [tuple(r) for r in found.collect()] == [
+        (march, "repeat", 3, 2, 1),
+        (march, "reversal", 2, 0, 2),
+        (march, "total_mismatch", 3, 1, 2),
+        *[(april, pattern, 0, 0, 0) for pattern in ("repeat", "reversal", "total_mismatch")],
+    ]

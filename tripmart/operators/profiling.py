@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.staging import DEFAULT_LIMITS, CleaningLimits, cleaning_rules, trip_duration_minutes
+from tripmart.operators.staging import (
+    DEFAULT_LIMITS,
+    CleaningLimits,
+    cleaning_rules,
+    passes_all_rules,
+    trip_duration_minutes,
+)
+from tripmart.sources.schemas import MONEY_COMPONENTS
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
@@ -164,3 +171,46 @@ def daily_avg_by_weekday(daily: DataFrame, dates: DataFrame) -> DataFrame:
         .agg(F.avg("total_trips").alias("avg_trips"))
         .orderBy(F.col("avg_trips").desc(), "day_name")
     )
+
+
+def anomalies_by_file(raw: DataFrame, limits: CleaningLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Per delivery file and pattern: rows that have it, and how many cleaning keeps or rejects.
+
+    * ``reversal``: payment type 3 or 4 with a total below 0;
+    * ``total_mismatch``: the total is more than half a cent off the sum of its components
+      (NULL ones count as 0, a NULL total is no mismatch);
+    * ``repeat``: each further row equal to another in every column, NULL equal to NULL.
+
+    Equal rows share their patterns and their fate in cleaning, so one aggregate over whole
+    rows, combined on each task first, serves all three. A file without a pattern has a
+    row of zeros; an empty table gives an empty result.
+    """
+    components = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in MONEY_COMPONENTS), F.lit(0.0))
+    # Rounded, so that binary fractions do not push an exact half cent over the limit.
+    off = F.round(F.abs(F.col("total_amount") - components), 6) > 0.005
+    reversal = F.col("payment_type").isin(3, 4) & (F.col("total_amount") < 0)
+    rows = F.col("_rows")
+    counted = {
+        "reversal": F.when(reversal, rows).otherwise(0),
+        "total_mismatch": F.when(off, rows).otherwise(0),
+        "repeat": rows - 1,
+    }
+    per_file = (
+        raw.groupBy(*raw.columns)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("source_file", passes_all_rules(limits).alias("_passes"), *[n.alias(name) for name, n in counted.items()])
+        .groupBy("source_file")
+        .agg(
+            *[F.sum(name).alias(name) for name in counted],
+            *[F.sum(F.when(F.col("_passes"), F.col(name)).otherwise(0)).alias(f"{name}_staged") for name in counted],
+        )
+    )
+    patterns = [
+        F.struct(F.lit(name).alias("pattern"), F.col(name).alias("raw_rows"), F.col(f"{name}_staged").alias("staged_rows"))
+        for name in counted
+    ]
+    return (
+        per_file.select("source_file", F.inline(F.array(*patterns)))
+        .withColumn("rejected_rows", F.col("raw_rows") - F.col("staged_rows"))
+        .orderBy("source_file", "pattern")
+    )

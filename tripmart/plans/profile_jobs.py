@@ -55,6 +55,12 @@ def late_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.late_trips_by_file(Layers(spark, data_dir).raw)
 
 
+def trip_anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reversals, totals off their components and repeated rows of each delivery file."""
+    layers = Layers(spark, data_dir)
+    return prof.anomalies_by_file(layers.raw, layers.limits)
+
+
 def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     payment_types, rate_codes, vendors = dims.code_dimensions(cut_lineage(dims.code_pairs(layers.staged)))
