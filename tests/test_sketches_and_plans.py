@@ -12,7 +12,12 @@ from tripmart.plans.inputs import Layers
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    limit = "spark.sql.maxMetadataStringLength"  # by default, long filter lists are cut
+    df.sparkSession.conf.set(limit, "10000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        df.sparkSession.conf.unset(limit)
 
 
 def test_quantiles_within_rank_error(spark, sf001):
@@ -48,7 +53,8 @@ def test_distinct_routes_within_five_percent(spark, sf001):
 def test_report_plans_push_filters_and_stay_in_the_jvm(spark, sf001):
     for job in (report_jobs.monthly_trips_revenue, report_jobs.revenue_by_borough, report_jobs.top_pickup_zones):
         plan = _plan(job(spark, sf001))
-        assert "PushedFilters: [IsNotNull(tpep_pickup_datetime)" in plan or "PushedFilters" in plan
+        pushed = plan.split("PushedFilters: ")[1].split("\n")[0]
+        assert "GreaterThanOrEqual(tpep_pickup_datetime" in pushed
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "SortMergeJoin" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
