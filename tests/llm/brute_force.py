@@ -45,14 +45,14 @@ def quality_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
-def repeated_lines(texts: dict[int, str | None], size: int, percent: int) -> dict[int, list[int]]:
+def repeated_lines(texts: dict[int, str | None], percent: int) -> dict[int, list[int]]:
     """Per text the numbers of lines that equal or match an earlier line."""
     earlier: list[frozenset] = []
     equal: set[str] = set()
     found: dict[int, list[int]] = {}
     for key in sorted(texts):
         for number, line in enumerate((texts[key] or "").split("\n")):
-            own = shingles(line.lower(), size)
+            own = frozenset(WORD.findall(line.lower()))
             if own:
                 repeats = line in equal or any(similar(own, other, percent) for other in earlier)
                 found.setdefault(key, []).extend([number] * repeats)

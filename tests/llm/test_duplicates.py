@@ -82,7 +82,7 @@ def test_copies_equal_brute_force(docs):
 def test_repeated_lines_equal_brute_force(spark):
     texts = {k: "\n".join((t or "") for t in list(_texts().values())[3 * k : 3 * k + 7]) for k in range(20)}
     rows = spark.createDataFrame([(k, t) for k, t in texts.items()], "doc_id long, text string")
-    expected = brute_force.repeated_lines(texts, 5, 80)
+    expected = brute_force.repeated_lines(texts, 80)
     assert {r["doc_id"]: r["removed"] for r in repeated_lines(rows).collect()} == expected
     cleaned = {r["doc_id"]: r["text"] for r in remove_repeated_lines(rows).collect()}
     for k, text in texts.items():
@@ -90,6 +90,13 @@ def test_repeated_lines_equal_brute_force(spark):
         assert cleaned[k] == "\n".join(left)
 
 
+def test_a_line_with_one_word_changed_in_the_middle_repeats(spark):
+    words = [f"w{k}" for k in range(20)]  # made up for the test
+    changed = [*words[:10], "other", *words[11:]]
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, "a line of its own\n" + " ".join(changed))], "doc_id long, text string")
+    assert {r["doc_id"]: r["removed"] for r in repeated_lines(rows).collect()} == {1: [], 2: [1]}
+
+
 def test_signature_tree_connects_what_brute_force_links():
     rng = np.random.default_rng(3)
     base = rng.integers(1, 2**63, 200, dtype=np.uint64)
