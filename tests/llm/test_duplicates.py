@@ -12,6 +12,7 @@ from tripmart.llm.components import connected_components
 from tripmart.llm.exact_dedup import drop_copies, mark_copies
 from tripmart.llm.line_dedup import remove_repeated_lines, repeated_lines
 from tripmart.llm.ngram_join import drop_near_duplicates, near_duplicates
+from tripmart.llm.queries import repeated_lines_by_document
 from tripmart.llm.signature_tree import linking_forest
 
 SCHEMA = "doc_id long, text string, id string, place string"
@@ -97,6 +98,13 @@ def test_a_line_with_one_word_changed_in_the_middle_repeats(spark):
     assert {r["doc_id"]: r["removed"] for r in repeated_lines(rows).collect()} == {1: [], 2: [1]}
 
 
+def test_every_document_comes_back_without_its_repeated_lines(spark, tmp_path):
+    texts = [(1, "one line\nanother"), (2, "new\n\none line"), (3, None), (4, ""), (5, " \n")]  # made up for the test
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: (r["n_lines"], r["removed"], r["text"]) for r in repeated_lines_by_document(spark, str(tmp_path)).collect()}
+    assert found == {1: (2, [], "one line\nanother"), 2: (2, [2], "new\n"), 3: (0, [], None), 4: (0, [], ""), 5: (0, [], " \n")}
+
+
 def test_signature_tree_connects_what_brute_force_links():
     rng = np.random.default_rng(3)
     base = rng.integers(1, 2**63, 200, dtype=np.uint64)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.chat_perspectives import rotate_perspectives
 from tripmart.llm.encoding import tokenizer_file
 from tripmart.llm.exact_dedup import mark_copies
-from tripmart.llm.line_dedup import repeated_lines
+from tripmart.llm.line_dedup import cleaned_documents
 from tripmart.llm.ngram_join import near_duplicates
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality_rules import judge_texts
@@ -76,5 +76,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of every document that repeat, or nearly repeat, a line before them."""
-    return repeated_lines(read_table(spark, data_dir, "documents"))
+    """Every document without the lines that repeat, or nearly repeat, a line before them, and their numbers."""
+    return cleaned_documents(read_table(spark, data_dir, "documents"))
