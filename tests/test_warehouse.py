@@ -188,3 +188,12 @@ def test_measure_binds_grouping_and_filter_to_the_role(spark):
     assert [tuple(r) for r in cash] == [("Cash", 1, 5.0)]
     total = reports.measure(star, ["trips", "tip_pct_of_fare"]).first()
     assert total["trips"] == 3
+
+
+def test_measure_filters_on_fact_keys(spark):
+    star = _star(spark, [trip(VendorID=1, PULocationID=1), trip(VendorID=2, PULocationID=1), trip(VendorID=2, PULocationID=2)])
+    second = F.col("vendor_key") == 2
+    assert reports.measure(star, ["trips"], where=second).first()["trips"] == 2
+    assert reports.measure(star, ["trips"], where=F.col("vendor_key") == 99).first()["trips"] == 0
+    by_borough = reports.measure(star, ["trips"], ["borough"], where=second & (F.col("pickup_location_key") == 1))
+    assert [tuple(r) for r in by_borough.collect()] == [("Northgate", 1)]

@@ -158,5 +158,7 @@ def evaluate(
         joined = attach(pre) if attach else pre
         # Counts and sums re-aggregate by summing; count partials stay bigint.
         totals = joined.groupBy(*group_by).agg(*[F.sum(p).alias(p) for p in parts])
+        if not group_by and "n" in parts:
+            totals = totals.withColumn("n", F.coalesce("n", F.lit(0).cast("long")))  # a filter may leave no trips
     finals = [m.final(lambda p: F.col(p)).alias(alias) for alias, m in resolved]
     return totals.select(*group_by, *finals)

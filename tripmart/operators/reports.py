@@ -16,6 +16,7 @@ Sorts carry tie-breakers on the grouping columns so every ordering is total.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -488,6 +489,11 @@ _CODE_ATTRIBUTES = {
     "rate_code_desc": ("rate_code_key", RATE_CODE_LABELS),
     "vendor_desc": ("vendor_key", VENDOR_LABELS),
 }
+_ATTRIBUTES = _DATE_ATTRIBUTES | _TIME_ATTRIBUTES | _GEO_ATTRIBUTES | set(_CODE_ATTRIBUTES)
+_FACT_KEYS = (
+    "pickup_date_key", "dropoff_date_key", "pickup_time_key", "pickup_location_key", "dropoff_location_key",
+    "payment_type_key", "rate_code_key", "vendor_key",
+)
 
 
 def measure(
@@ -506,7 +512,7 @@ def measure(
     filter selects by the same role as the grouping. Measures are those of
     ``measures.MEASURES``.
     """
-    attrs = set(by) | (set(_referenced(where)) if where is not None else set())
+    attrs = set(by) | (set(_referenced(where, _ATTRIBUTES)) if where is not None else set())
     keys: list[str] = []
     steps = []
     if attrs & _DATE_ATTRIBUTES:
@@ -527,12 +533,12 @@ def measure(
             part = F.col(key).isNotNull()
             fact_filter = part if fact_filter is None else fact_filter & part
     if where is not None:
+        keys += [key for key in _referenced(where, _FACT_KEYS) if key not in keys]
         steps.append(lambda pre: pre.filter(where))
     return evaluate(star.fact, names, keys, _chain(*steps) if steps else None, list(by), where=fact_filter)
 
 
-def _referenced(condition: Column) -> list[str]:
-    """Dimension attributes a condition mentions, as whole words of its SQL text."""
+def _referenced(condition: Column, names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that a condition mentions, as whole words of its SQL text."""
     text = str(condition)
-    names = _DATE_ATTRIBUTES | _TIME_ATTRIBUTES | _GEO_ATTRIBUTES | set(_CODE_ATTRIBUTES)
     return [n for n in names if re.search(rf"\b{n}\b", text)]
