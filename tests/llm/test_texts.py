@@ -37,6 +37,15 @@ def test_failing_lines_leave_the_text(spark):
     assert clean_texts(_docs(spark).limit(0)).count() == 0
 
 
+def test_notices_of_any_length_leave_the_text(spark):
+    first, second, third = (" ".join(f"{name}{k}" for k in range(30)) for name in ("clause", "terms", "subject"))  # made up for the test
+    notices = [f"Copyright 2020 the authors {first}", f"  Licensed under the {second}", "Click here to agree"]
+    prose = f"{PROSE}\nReaders who click here find {third}"
+    assert min(map(len, notices[:2])) > 200
+    left = clean_texts(_docs(spark, {1: "\n".join([*notices, prose])})).first()
+    assert left["text"] == prose
+
+
 def test_mixing_reaches_target_weights(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "concat('t', id) text", "if(id % 10 = 0, 'small', if(id % 10 = 1, null, 'large')) source")
     mixed = mix_sources(docs, {"small": 3.0, "large": 1.0}, size=2.0)

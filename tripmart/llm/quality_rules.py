@@ -23,11 +23,15 @@ from tripmart.llm.storage import settled
 
 #: White space besides the space itself.
 _OTHER_SPACE = "\t\n\x0b\x0c\r"
-#: Notices that say nothing about the subject of a page.
-BOILERPLATE = (
+#: How licence and copyright notices begin, whatever their length.
+NOTICE_OPENINGS = (
     r"(?i)^\s*(licensed under |released under |all rights reserved|copyright |\(c\) |©|"
-    r"this work is licensed|.{0,40}\b(enable javascript|cookie policy|accept (all )?cookies|"
-    r"privacy policy|terms of (use|service)|click here|sign up for|log ?in to)\b)"
+    r"this work is licensed)"
+)
+#: Phrases near the start of short notices that say nothing about the subject of a page.
+NOTICE_PHRASES = (
+    r"(?i)^\s*.{0,40}\b(enable javascript|cookie policy|accept (all )?cookies|"
+    r"privacy policy|terms of (use|service)|click here|sign up for|log ?in to)\b"
 )
 
 
@@ -45,7 +49,7 @@ class Limits:
     max_marked_words: float = 0.5
     #: A line fails with at least this many separators, and one for every four words or fewer.
     min_separators: int = 3
-    #: Boilerplate notices are short; a longer line is not tried for them.
+    #: Phrases such as 'click here' also stand in prose; a longer line is not tried for them.
     max_notice_chars: int = 200
     #: A text is rejected when less than this share of its words remains.
     min_words_left: float = 0.5
@@ -119,7 +123,8 @@ def line_fails(line: Column, limits: Limits = DEFAULT_LIMITS) -> Column:
     separators = F.regexp_count(line, F.lit(r"[\x20\x09][|»>•·][\x20\x09]"))
     navigation = (separators >= limits.min_separators) & (separators * 4 >= words)
     punctuation = (marked > 0) & (marked > words * limits.max_marked_words)
-    notice = (F.length(line) <= limits.max_notice_chars) & line.rlike(BOILERPLATE)
+    phrase = (F.length(line) <= limits.max_notice_chars) & line.rlike(NOTICE_PHRASES)
+    notice = line.rlike(NOTICE_OPENINGS) | phrase
     return (line.rlike(_SIGNS) & (punctuation | navigation)) | notice
 
 
