@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.byte_pairs import encode_texts
 from tripmart.llm.chat_perspectives import rotate_perspectives
 from tripmart.llm.encoding import tokenizer_file
 from tripmart.llm.exact_dedup import mark_copies
@@ -78,3 +79,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat, or nearly repeat, a line before them, and their numbers."""
     return cleaned_documents(read_table(spark, data_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-pair ids of every document and the text they decode to, as counts and digests."""
+    documents = read_table(spark, data_dir, "documents")
+    coded = encode_texts(documents, tokenizer_file("byte_bpe_multi_50k.tiktoken"), decoded=True)
+    return coded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
