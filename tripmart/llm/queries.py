@@ -18,6 +18,7 @@ from tripmart.llm.storage import new_folder, read_table
 from tripmart.llm.token_counts import count_tokens
 from tripmart.llm.token_files import read_token_files, write_token_files
 from tripmart.llm.toxicity import Training, labelled_sample, score_texts, train
+from tripmart.llm.whitening import whitened_embeddings
 from tripmart.locations import warehouse_root
 
 
@@ -88,3 +89,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading components of every embedding, uncorrelated and of unit variance."""
+    return whitened_embeddings(read_table(spark, data_dir, "embeddings"), components=4)
