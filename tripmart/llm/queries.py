@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.byte_pairs import encode_texts
 from tripmart.llm.chat_perspectives import rotate_perspectives
+from tripmart.llm.collocations import collocations
 from tripmart.llm.encoding import tokenizer_file
 from tripmart.llm.exact_dedup import mark_copies
 from tripmart.llm.line_dedup import cleaned_documents
@@ -94,3 +95,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four leading components of every embedding, uncorrelated and of unit variance."""
     return whitened_embeddings(read_table(spark, data_dir, "embeddings"), components=4)
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words of every language."""
+    return collocations(read_table(spark, data_dir, "documents"), least=30, top=2000)
