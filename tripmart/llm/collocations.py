@@ -263,6 +263,9 @@ def collocations(
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     phrases, totals = frequent_phrases(texts, least)
     found = _not_contained(stored(_scored(phrases), "scores"), contained_percent)
-    order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
-    return best.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
+    # First in shares, so that no task sorts all phrases of a common language.
+    found = found.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    for group in (["lang", "share"], ["lang"]):
+        found = found.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).filter(F.col("rank") <= top)
+    return found.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
