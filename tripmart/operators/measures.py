@@ -140,12 +140,15 @@ def evaluate(
     attach: Callable[[DataFrame], DataFrame] | None = None,
     group_by: Sequence[str] = (),
     where: Column | None = None,
+    every_subset: bool = False,
 ) -> DataFrame:
     """Evaluate ``measures`` (names, or ``(alias, name)`` pairs) per ``group_by``.
 
     ``fact_keys`` are the fact-level columns the grouping depends on (foreign keys or
     expressions over fact columns); ``attach`` joins dimension attributes onto the
-    per-key partial aggregate; ``where`` filters fact rows first.
+    per-key partial aggregate; ``where`` filters fact rows first. With ``every_subset`` the
+    result has the groups of every subset of ``group_by``, NULL standing for an attribute
+    left out; all of them come from the same partial aggregate.
     """
     resolved = _resolve(measures)
     parts = _partials(resolved)
@@ -157,7 +160,10 @@ def evaluate(
     else:
         joined = attach(pre) if attach else pre
         # Counts and sums re-aggregate by summing; count partials stay bigint.
-        totals = joined.groupBy(*group_by).agg(*[F.sum(p).alias(p) for p in parts])
+        if every_subset:
+            joined = joined.groupBy(*group_by).agg(*[F.sum(p).alias(p) for p in parts])  # few rows to multiply
+        grouped = joined.cube(*group_by) if every_subset else joined.groupBy(*group_by)
+        totals = grouped.agg(*[F.sum(p).alias(p) for p in parts])
         if not group_by and "n" in parts:
             totals = totals.withColumn("n", F.coalesce("n", F.lit(0).cast("long")))  # a filter may leave no trips
     finals = [m.final(lambda p: F.col(p)).alias(alias) for alias, m in resolved]

@@ -26,6 +26,7 @@ from tripmart.functions.labels import (
     RATE_CODE_LABELS,
     VENDOR_LABELS,
     code_label,
+    day_period,
     distance_band,
     distance_band_order,
 )
@@ -438,6 +439,35 @@ def measures_by_pickup_borough(star: Star) -> DataFrame:
     )
 
 
+#: The slicers of the dashboard: one value per trip each.
+SLICERS = ["month_number", "borough", "day_period", "payment_type_desc"]
+
+
+def slicer_cube(star: Star) -> DataFrame:
+    """The thirteen dashboard measures for every setting of the dashboard's slicers.
+
+    A row gives each slicer a value, or NULL where it does not filter; settings without
+    trips have no row. Every trip counts once: a location with several boroughs takes the
+    first by code point, one without any is ``Unknown``, and a NULL payment code ``Other``.
+    Trips are aggregated once, by month, period of the day, zone and payment type; the
+    boroughs and all sixteen groupings are worked out on that small aggregate.
+    """
+    month = F.floor(F.col("pickup_date_key") / 100).cast("int") % 100
+    keys = [
+        month.alias("month_number"),
+        day_period(F.col("pickup_time_key")).alias("day_period"),
+        code_label(F.col("payment_type_key"), PAYMENT_TYPE_LABELS).alias("payment_type_desc"),
+        F.col("pickup_location_key"),
+    ]
+    zones = star.geography().groupBy("location_key").agg(F.min("borough").alias("_borough"))
+
+    def with_borough(totals: DataFrame) -> DataFrame:
+        joined = totals.join(zones, totals["pickup_location_key"] == zones["location_key"], "left")
+        return joined.withColumn("borough", F.coalesce("_borough", F.lit("Unknown")))
+
+    return evaluate(star.fact, DASHBOARD_MEASURES, keys, with_borough, SLICERS, every_subset=True)
+
+
 def pickup_vs_dropoff_by_borough_month(star: Star) -> DataFrame:
     """Trips and revenue per borough and pickup month, in the pickup and dropoff roles.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import demand_models as dm
 from tripmart.operators import forecast as fc
+from tripmart.operators import model_choice
 from tripmart.operators import series as sr
 from tripmart.operators.aggregates import agg_daily_borough_demand as borough_daily
 from tripmart.operators.aggregates import agg_daily_demand as daily_demand
@@ -218,6 +219,21 @@ def forecast_daily_demand_job(spark: SparkSession, data_dir: str, strict: bool =
     return forecasts
 
 
+def forecast_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each series with the model that best predicts its last 30 days unseen.
+
+    Writes the forecasts and every model's error on those days.
+    """
+    rows = _prep(spark, data_dir).calendar_rows.select(*KEYS, "date", "total_trips")
+    if rows.isEmpty():
+        raise sr.SeriesValidationError(f"no series has the {sr.MIN_MODEL_ROWS} dense daily rows the demand models need")
+    wh = warehouse(spark, data_dir)
+    forecasts = cut_lineage(model_choice.forecasts_ahead(rows, KEYS))
+    errors = wh.write("forecasting/model_backtests", model_choice.backtest_errors(forecasts, rows, KEYS))
+    best = model_choice.best_forecasts(forecasts, errors, KEYS).withColumnRenamed("forecast", "forecast_trips")
+    return wh.write("forecasting/forecast_best_model", best)
+
+
 # ---------------------------------------------------------------- revenue model
 
 

@@ -1,8 +1,8 @@
 """Report and dashboard-measure jobs over one input folder.
 
 Each job reads the raw trips (and the zone lookup where geography is involved), cleans
-them, projects the fact and answers one report. Nothing is stored; the plan is one scan
-of the trips with pushed-down filters and a partial + final aggregate.
+them, projects the fact and answers one report. The plan is one scan of the trips with
+pushed-down filters and a partial + final aggregate. Only the slicer cube is stored.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from tripmart.operators import reports
 from tripmart.operators.aggregates import agg_location_flows
 from tripmart.operators.measures import DASHBOARD_MEASURES
 from tripmart.plans.inputs import Layers
+from tripmart.plans.warehouse_jobs import warehouse
 
 
 def _star(spark: SparkSession, data_dir: str) -> reports.Star:
@@ -133,3 +134,9 @@ def revenue_by_service_zone(spark: SparkSession, data_dir: str) -> DataFrame:
         ["service_zone"],
     )
     return out.orderBy(out["total_revenue"].desc(), "service_zone")
+
+
+def dashboard_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboard's measures for every slicer setting, so that a filter reads one row."""
+    cube = reports.slicer_cube(_star(spark, data_dir))
+    return warehouse(spark, data_dir).write("dashboard_slicer_cube", cube.coalesce(1))
