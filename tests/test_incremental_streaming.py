@@ -82,10 +82,10 @@ def test_borough_merge_is_idempotent_and_recovers_from_a_stop(spark, sf0001):
     merger = BoroughDailyMerger(wh, dates, locations, boroughs)
     merger.merge_all(raw, files[6:])
     # Stop after staging a merge but before committing it.
-    merger._stage(raw, files[0])
+    merger._stage(raw, files[:1])
     resumed = BoroughDailyMerger(wh, dates, locations, boroughs)
-    resumed.merge_all(raw, files[:6] + files[6:])
-    assert resumed.merge(raw, files[3]) is False
+    assert resumed.merge_all(raw, files) == files[1:6]
+    assert resumed.merge_all(raw) == []
     got = resumed.stored()
     expected = aggs.agg_daily_borough_demand(fact_measures(stage_trips(raw)), dates, locations, boroughs)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], got.columns)

@@ -61,11 +61,13 @@ def test_code_dimensions_keep_null_code_as_other(spark):
     assert rows == {None: "Other", 3: "No charge", 9: "Other"}
 
 
-def test_dense_ids_over_many_partitions(spark):
-    df = spark.range(0, 5000, numPartitions=7).select((F.col("id") % 13).alias("v"))
-    stored = with_dense_id(df, "trip_id")
-    ids = sorted(r[0] for r in stored.select("trip_id").collect())
-    assert ids == list(range(1, 5001))
+def test_dense_ids_over_many_files_are_the_same_on_every_run(spark, tmp_path):
+    spark.range(0, 5000, numPartitions=7).select("id", (F.col("id") % 13).alias("v")).write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    first, again = (with_dense_id(stored).collect() for _ in range(2))
+    assert sorted(r["trip_id"] for r in first) == list(range(1, 5001))
+    assert {r["id"]: r["trip_id"] for r in first} == {r["id"]: r["trip_id"] for r in again}
+    assert first[0]["v"] == first[0]["id"] % 13
 
 
 def test_tip_rates_mean_of_ratios_and_ratio_of_sums(spark):

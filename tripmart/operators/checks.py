@@ -5,9 +5,8 @@ else ``FAIL``), optionally with evidence columns, and never raises on a failing
 
 * Row rules over one table are evaluated in a single scan (one aggregate of ``count_if``
   columns, then unpivoted).
-* Foreign keys are checked in a single scan of the child: each row is expanded into its
-  (key name, key value) pairs, counted per distinct value, and only those small counts
-  are anti-joined with the parents' keys. A NULL key matches nothing, so it is an orphan.
+* Foreign keys are checked in a single scan of the child, which looks each key up in the
+  parents' keys. A NULL key matches nothing, so it is an orphan.
 * Reconciliations sum two-decimal columns as decimals, so equal data compares equal
   regardless of the order of addition.
 """
@@ -94,30 +93,15 @@ def derivation_checks(staged: DataFrame) -> DataFrame:
 def foreign_key_checks(child: DataFrame, keys: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
     """Orphan counts for several foreign keys of one child table, in one scan of the child.
 
-    ``keys`` holds ``(test_name, child_column, parent, parent_column)``. Key values are
-    compared as bigint.
+    ``keys`` holds ``(test_name, child_column, parent, parent_column)``. Each row looks its keys
+    up in the parents' distinct keys, which are broadcast if they are small, and one aggregate
+    counts those not found. Key values are compared as bigint.
     """
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("test_name"), F.col(c).cast("long").alias("key")) for n, c, _, _ in keys])
-    )
-    per_value = (
-        child.select(pairs.alias("p"))
-        .select("p.test_name", "p.key")
-        .groupBy("test_name", "key")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    parents = None
-    for name, _, parent, column in keys:
-        part = parent.select(F.lit(name).alias("test_name"), F.col(column).cast("long").alias("key")).distinct()
-        parents = part if parents is None else parents.unionByName(part)
-    orphans = per_value.join(parents, ["test_name", "key"], "left_anti")
-    failed = orphans.groupBy("test_name").agg(F.sum("n").alias("failed_rows"))
-    names = child.sparkSession.createDataFrame([(n,) for n, _, _, _ in keys], "test_name string")
-    return (
-        names.join(failed, "test_name", "left")
-        .select("test_name", F.coalesce("failed_rows", F.lit(0)).cast("long").alias("failed_rows"))
-        .withColumn("test_result", _result(F.col("failed_rows")))
-    )
+    rows = child.select(*[F.col(column).cast("long").alias(f"_key{k}") for k, (_, column, _, _) in enumerate(keys)])
+    for k, (_, _, parent, column) in enumerate(keys):
+        found = parent.select(F.col(column).cast("long").alias(f"_key{k}")).distinct().withColumn(f"_found{k}", F.lit(True))
+        rows = rows.join(found, f"_key{k}", "left")
+    return rule_checks(rows, {name: F.col(f"_found{k}").isNull() for k, (name, _, _, _) in enumerate(keys)})
 
 
 def warehouse_foreign_key_checks(

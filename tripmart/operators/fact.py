@@ -1,18 +1,15 @@
 """The trip fact: staged trips projected onto keys and measures.
 
 ``fact_measures`` is the projection alone (no shuffle), which every report reads.
-``fact_trip`` adds the dense surrogate ``trip_id`` 1..N. The id is assigned without a
-shuffle and without any hot key: each input partition counts its rows, a running total
-over the per-partition counts (one row per partition) gives each partition its offset,
-and a row's id is its offset plus its position inside the partition. Run it over a
-deterministic input - a file scan with filters and projections, or a stored table - so
-that every evaluation sees the same partitions in the same order; not over the output of
-a shuffle, whose row order within a partition may change between evaluations.
+``fact_trip`` adds the dense surrogate ``trip_id`` 1..N over the stored staged trips. A
+row's id is its place in its Parquet file plus the rows of the files before it, in the
+order of their names. So ids need no shuffle and no hot key, and are the same whenever the
+same files are numbered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.expressions import date_key
@@ -51,7 +48,11 @@ def fact_measures(staged: DataFrame, carry: list[str] = ()) -> DataFrame:
     ``carry`` names staged columns to keep after the fact columns (such as the delivery
     file, for loads that work file by file).
     """
-    return staged.select(
+    return staged.select(*_fact_columns(), *carry)
+
+
+def _fact_columns() -> list[Column | str]:
+    return [
         date_key(F.col("pickup_date")).alias("pickup_date_key"),
         date_key(F.col("dropoff_date")).alias("dropoff_date_key"),
         F.col("pickup_hour").alias("pickup_time_key"),
@@ -74,31 +75,26 @@ def fact_measures(staged: DataFrame, carry: list[str] = ()) -> DataFrame:
         "cbd_congestion_fee",
         "Airport_fee",
         "total_amount",
-        *carry,
-    )
+    ]
 
 
-def with_dense_id(df: DataFrame, id_column: str = "trip_id") -> DataFrame:
-    """Add ``id_column`` numbering the rows 1..N, each value once.
+def with_dense_id(stored: DataFrame, columns: list[Column | str] | None = None, id_column: str = "trip_id") -> DataFrame:
+    """Number the rows of a stored Parquet table 1..N and project it onto ``columns`` (default: all).
 
-    ``monotonically_increasing_id`` keeps the partition id in its upper 31 bits and the
-    row's position within the partition in its lower 33 bits; the per-partition offsets
-    turn that into a dense number. The offsets table has one row per input partition, so
-    its size is bounded by the partition count, not by the data.
+    ``stored`` must read the table directly, without a filter. Counting the rows of each file
+    reads no column. The counts are broadcast: one short row for each file of the table, whose
+    list the driver holds for every scan anyway.
     """
-    low_bits = (1 << 33) - 1
-    tagged = df.select(
-        F.spark_partition_id().alias("_part"),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit(low_bits))).alias("_pos"),
-        *df.columns,
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_part", "inner")
-    return numbered.select((F.col("_offset") + F.col("_pos") + 1).cast("long").alias(id_column), *df.columns)
+    file = F.col("_metadata.file_name")
+    counts = stored.groupBy(file.alias("_file")).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("_file", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before"))
+    rows = stored.select(file.alias("_file"), F.col("_metadata.row_index").alias("_row"), *(columns or stored.columns))
+    names = rows.columns[2:]
+    numbered = rows.join(F.broadcast(before), "_file")
+    return numbered.select((F.col("_before") + F.col("_row") + 1).cast("long").alias(id_column), *names)
 
 
 def fact_trip(staged: DataFrame) -> DataFrame:
-    """Staged trips -> the 23-column fact with a dense ``trip_id``."""
-    return with_dense_id(fact_measures(staged)).select(*FACT_COLUMNS)
+    """Stored staged trips -> the 23-column fact with a dense ``trip_id``."""
+    return with_dense_id(staged, _fact_columns())

@@ -102,22 +102,54 @@ def stage_trips(raw: DataFrame, limits: CleaningLimits = DEFAULT_LIMITS) -> Data
     for name, rule in rules.items():
         if name != "year_2025":
             keep = keep & rule
+    fee = F.coalesce("cbd_congestion_fee", F.lit(0.0))
+    return raw.filter(keep).select(*_raw_columns(fee), *_derived_columns())
+
+
+def _raw_columns(fee: Column) -> list[Column]:
+    return [fee.alias(c) if c == "cbd_congestion_fee" else F.col(c) for c in RAW_TRIP_COLUMNS]
+
+
+def _derived_columns() -> list[Column]:
     pickup = F.col("tpep_pickup_datetime")
-    dropoff = F.col("tpep_dropoff_datetime")
     minutes = trip_duration_minutes()
-    columns = [
-        F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c == "cbd_congestion_fee" else F.col(c)
-        for c in RAW_TRIP_COLUMNS
+    values = [
+        pickup.cast("date"),
+        F.col("tpep_dropoff_datetime").cast("date"),
+        F.year(pickup),
+        F.month(pickup),
+        F.dayofmonth(pickup),
+        F.hour(pickup),
+        weekday_sunday0(pickup),
+        minutes,
+        average_speed_mph(F.col("trip_distance"), minutes),
     ]
-    return raw.filter(keep).select(
-        *columns,
-        pickup.cast("date").alias("pickup_date"),
-        dropoff.cast("date").alias("dropoff_date"),
-        F.year(pickup).alias("pickup_year"),
-        F.month(pickup).alias("pickup_month"),
-        F.dayofmonth(pickup).alias("pickup_day"),
-        F.hour(pickup).alias("pickup_hour"),
-        weekday_sunday0(pickup).alias("pickup_day_of_week"),
-        minutes.alias("trip_duration_minutes"),
-        average_speed_mph(F.col("trip_distance"), minutes).alias("avg_speed_mph"),
-    )
+    return [value.alias(name) for value, name in zip(values, STAGED_DERIVED_COLUMNS, strict=True)]
+
+
+STAGED_TABLE, QUARANTINE_TABLE = "stage_trips", "quarantined_trips"
+QUARANTINE_COLUMNS = [*RAW_TRIP_COLUMNS, "broken_rules"]
+
+
+def _with_broken_rules(raw: DataFrame, limits: CleaningLimits) -> DataFrame:
+    """Raw trips and the names of the cleaning rules that each breaks, in rule order."""
+    names = [F.when(~F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in cleaning_rules(limits).items()]
+    return raw.select(*RAW_TRIP_COLUMNS, F.array_compact(F.array(*names)).alias("broken_rules"))
+
+
+def quarantined_trips(raw: DataFrame, limits: CleaningLimits = DEFAULT_LIMITS) -> DataFrame:
+    """The raw trips that cleaning leaves out, unchanged, with ``broken_rules``."""
+    return _with_broken_rules(raw, limits).filter(F.size("broken_rules") > 0)
+
+
+def sort_trips(raw: DataFrame, limits: CleaningLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Every raw trip once, with the name of the ``table`` it belongs to: staged or quarantined.
+
+    The columns are those of both tables; a row has NULL in those its own table lacks.
+    """
+    judged = _with_broken_rules(raw, limits)
+    kept = F.size("broken_rules") == 0
+    fee = F.when(kept, F.coalesce("cbd_congestion_fee", F.lit(0.0))).otherwise(F.col("cbd_congestion_fee"))
+    derived = [F.when(kept, value).alias(name) for value, name in zip(_derived_columns(), STAGED_DERIVED_COLUMNS, strict=True)]
+    table = F.when(kept, STAGED_TABLE).otherwise(QUARANTINE_TABLE)
+    return judged.select(*_raw_columns(fee), *derived, "broken_rules", table.alias("table"))

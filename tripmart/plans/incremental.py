@@ -12,16 +12,18 @@ loaders keep aggregates current without rebuilding from all files:
     order.
 
 ``BoroughDailyMerger``
-    Upserts a file into a stored ``agg_daily_borough_demand`` partitioned by month. The
-    merged rows of the months the file touches are first written to a staging folder and
-    recorded as staged; they then replace exactly those month partitions (dynamic
-    partition overwrite) and the file is recorded as committed. Rows of other months are
-    not rewritten. Repeating either step after a stop gives the same table, and merging a
-    committed file again is a no-op.
+    Upserts files into a stored ``agg_daily_borough_demand`` partitioned by month, all
+    pending ones at once. The merged rows of the months they touch are first written to a
+    staging folder, with the names of the files, and recorded as staged; they then replace
+    exactly those month partitions (dynamic partition overwrite) and the files are recorded
+    as committed. Rows of other months are not rewritten. Repeating either step after a stop
+    gives the same table, and merging a committed file again is a no-op.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ from tripmart.sources.warehouse import Warehouse
 
 
 def delivery_files(raw: DataFrame) -> list[str]:
-    """Names of the delivery files present in ``raw`` (one value per file, sorted)."""
+    """Names of the delivery files present in ``raw``, sorted: a few for each input file that is new."""
     return sorted(r[0] for r in raw.select("source_file").distinct().collect())
 
 
@@ -175,38 +177,26 @@ class BoroughDailyMerger:
         fact = fact_measures(stage_trips(raw, self.limits), carry=["source_file"])
         return aggs.agg_daily_borough_demand(fact, self.dates, self.locations, self.boroughs, "source_file")
 
-    def _stage(self, raw: DataFrame, source_file: str, deltas: DataFrame | None = None) -> None:
-        if deltas is None:
-            deltas = self.file_deltas(raw.filter(F.col("source_file") == source_file))
-        delta = (
-            deltas.filter(F.col("source_file") == source_file)
-            .select(*BOROUGH_DAILY_COLUMNS)
-            .withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-        )
-        current = self.stored()
-        if current is None:
-            merged = delta
-        else:
+    def _stage(self, raw: DataFrame, files: list[str]) -> str:
+        """Write what the table's months will hold with these files merged; returns the batch's name."""
+        batch = uuid.uuid4().hex
+        delta = self.file_deltas(raw.filter(F.col("source_file").isin(files)))
+        delta = delta.groupBy("date_key", "full_date", "borough").agg(F.sum("total_trips").alias("total_trips"))
+        delta = cut_lineage(delta.withColumn("month_key", (F.col("date_key") / 100).cast("int")))
+        merged, current = delta, self.stored()
+        if current is not None:
             months = delta.select("month_key").distinct()
-            cur = current.withColumn("month_key", (F.col("date_key") / 100).cast("int")).join(
-                months, "month_key", "left_semi"
-            )
-            a, b = cur.alias("a"), delta.alias("b")
-            cond = (F.col("a.date_key") == F.col("b.date_key")) & F.col("a.borough").eqNullSafe(F.col("b.borough"))
-            merged = a.join(b, cond, "full_outer").select(
-                F.coalesce("a.date_key", "b.date_key").alias("date_key"),
-                F.coalesce("a.full_date", "b.full_date").alias("full_date"),
-                F.coalesce("a.borough", "b.borough").alias("borough"),
-                (F.coalesce("a.total_trips", F.lit(0)) + F.coalesce("b.total_trips", F.lit(0)))
-                .cast("long")
-                .alias("total_trips"),
-                F.coalesce("a.month_key", "b.month_key").alias("month_key"),
-            )
-        merged.write.mode("overwrite").parquet(self.wh.path(f"{self.staging}/{_safe(source_file)}"))
-        self.manifest.record(source_file, "staged")
-
-    def _commit(self, source_file: str) -> None:
-        staged = self.wh.read(f"{self.staging}/{_safe(source_file)}")
+            same_months = current.withColumn("month_key", (F.col("date_key") / 100).cast("int")).join(months, "month_key", "left_semi")
+            merged = delta.unionByName(same_months).groupBy("date_key", "full_date", "borough", "month_key")
+            merged = merged.agg(F.sum("total_trips").alias("total_trips"))
+        merged.write.parquet(self.wh.path(f"{self.staging}/{batch}/rows"))
+        names = self.wh.spark.createDataFrame([(f,) for f in files], "source_file string")
+        names.write.parquet(self.wh.path(f"{self.staging}/{batch}/files"))
+        self.manifest.record(batch, "staged")
+        return batch
+
+    def _commit(self, batch: str) -> None:
+        staged = self.wh.read(f"{self.staging}/{batch}/rows")
         (
             staged.select(*BOROUGH_DAILY_COLUMNS, "month_key")
             .write.mode("overwrite")
@@ -214,37 +204,18 @@ class BoroughDailyMerger:
             .partitionBy("month_key")
             .parquet(self.wh.path(self.table))
         )
-        self.manifest.record(source_file, "committed")
-
-    def merge(self, raw: DataFrame, source_file: str, deltas: DataFrame | None = None) -> bool:
-        """Merge one file; returns False when it had already been merged.
-
-        ``deltas`` may hold the precomputed ``file_deltas`` of several files, so that a
-        batch of files is read once and then merged one file at a time.
-        """
-        phases = self.manifest.phases()
-        # Finish any merge that was staged but not committed before starting another.
-        for f, ph in sorted(phases.items()):
-            if "staged" in ph and "committed" not in ph and f != source_file:
-                self._commit(f)
-        ph = phases.get(source_file, set())
-        if "committed" in ph:
-            return False
-        if "staged" not in ph:
-            self._stage(raw, source_file, deltas)
-        self._commit(source_file)
-        return True
+        for row in self.wh.read(f"{self.staging}/{batch}/files").collect():
+            self.manifest.record(row["source_file"], "merged")
+        self.manifest.record(batch, "committed")
 
     def merge_all(self, raw: DataFrame, files: list[str] | None = None) -> list[str]:
-        """Merge every file not yet merged, one at a time, reading their rows once."""
-        files = files if files is not None else delivery_files(raw)
-        phases = self.manifest.phases()
-        pending = [f for f in files if "committed" not in phases.get(f, set())]
-        if not pending:
-            return []
-        deltas = cut_lineage(self.file_deltas(raw.filter(F.col("source_file").isin(pending))))
-        return [f for f in pending if self.merge(raw, f, deltas)]
-
-
-def _safe(name: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in name)
+        """Merge every file not yet merged in one upsert; returns those merged now."""
+        # Finish a merge that was staged but not committed before starting another.
+        for batch, phases in self.manifest.phases().items():
+            if "staged" in phases and "committed" not in phases:
+                self._commit(batch)
+        merged = {f for f, phases in self.manifest.phases().items() if "merged" in phases}
+        pending = [f for f in (files if files is not None else delivery_files(raw)) if f not in merged]
+        if pending:
+            self._commit(self._stage(raw, pending))
+        return pending

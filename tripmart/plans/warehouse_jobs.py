@@ -1,12 +1,13 @@
 """Warehouse build jobs: ingest, clean, model, aggregate and catalog the trips.
 
 Tables are written under the warehouse root of the session (see ``tripmart.locations``)
-in a folder named after the input folder. Every write replaces its table whole, so a
-rerun leaves the same tables and never appends.
+in a folder named after the input folder. A job for one table replaces it whole, so a
+rerun leaves the same table and never appends. A build of all tables writes a new release
+and publishes it when every table is there; readers see the old release until then. Jobs
+that only need current tables use the last release if the input files are still the same.
 
-The build order matters for determinism: the staged trips are written first and the
-fact is numbered from the stored staged table, so every evaluation of the numbering sees
-the same partitions.
+The staged trips are written first, in one pass over the raw trips that also sets the
+rejected ones aside, and the fact is numbered from the stored staged table.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from tripmart.locations import warehouse_root
 from tripmart.operators import aggregates as aggs
 from tripmart.operators import dimensions as dims
 from tripmart.operators.fact import fact_trip as number_fact
-from tripmart.plans.inputs import Layers
+from tripmart.operators import staging
+from tripmart.plans.inputs import ZONE_TABLE, Layers, table_path, trip_files
 from tripmart.sources.exports import DAILY_EXPORT_SCHEMA, read_csv, write_csv
+from tripmart.sources.input_files import input_version
+from tripmart.sources.releases import Release, Releases
 from tripmart.sources.warehouse import Warehouse
 
 RAW_TABLE = "raw_trips"
@@ -70,18 +74,17 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the staged trips into the fact and store it.
-
-    The staged rows come straight from the scan of the raw files, a filter and a
-    projection; both evaluations of the numbering (partition counts, then ids) see the
-    same file splits in the same order, so the ids are dense without storing the staged
-    table first.
-    """
+    """Store the staged trips, number them into the fact and store it."""
     wh = warehouse(spark, data_dir)
-    staged = Layers(spark, data_dir).staged
+    staged = _stored_staged(spark, data_dir, wh)
     return wh.write("fact_trip", number_fact(staged).sortWithinPartitions(*FACT_SORT))
 
 
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every raw trip that cleaning leaves out, unchanged, with the rules it breaks."""
+    return warehouse(spark, data_dir).write(staging.QUARANTINE_TABLE, staging.quarantined_trips(Layers(spark, data_dir).raw))
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers(spark, data_dir).dim_date
 
@@ -135,16 +138,15 @@ def agg_daily_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).write("agg_daily_borough_demand", table)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Rebuild all twelve tables; returns the stored tables by name.
+def write_tables(wh: Release, layers: Layers) -> dict[str, DataFrame]:
+    """Write all twelve tables, and the quarantined trips, to a new release; returns the twelve by name.
 
     Later layers read the stored earlier layers, so each table is computed once and the
     lineage of every stage is cut at the previous table.
     """
-    wh = warehouse(spark, data_dir)
-    layers = Layers(spark, data_dir)
     out: dict[str, DataFrame] = {}
-    out["stage_trips"] = staged = wh.write("stage_trips", layers.staged)
+    wh.write_apart(staging.sort_trips(layers.raw, layers.limits))
+    out["stage_trips"] = staged = wh.read_as("stage_trips", layers.staged.schema)
     out["dim_date"] = dates = wh.write("dim_date", layers.dim_date)
     out["dim_time"] = wh.write("dim_time", layers.dim_time)
     out["dim_borough"] = boroughs = wh.write("dim_borough", layers.dim_borough)
@@ -161,6 +163,33 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return out
 
 
+def releases(spark: SparkSession, data_dir: str) -> Releases:
+    return Releases(warehouse(spark, data_dir))
+
+
+def _version(spark: SparkSession, data_dir: str) -> str:
+    return input_version(spark, trip_files(data_dir), table_path(data_dir, ZONE_TABLE))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Rebuild all twelve tables as a new release and publish it; returns the stored tables by name."""
+    version = _version(spark, data_dir)  # of the files before they are read
+    every = releases(spark, data_dir)
+    release = every.begin()
+    tables = write_tables(release, Layers(spark, data_dir))
+    every.publish(release, version)
+    return tables
+
+
+def current_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored tables of the last release, built anew only if the input files have changed since."""
+    release = releases(spark, data_dir).current(_version(spark, data_dir))
+    if release is None:
+        return build_warehouse(spark, data_dir)
+    staged = release.read_as("stage_trips", Layers(spark, data_dir).staged.schema)
+    return {name: staged if name == "stage_trips" else release.read(name) for name in WAREHOUSE_TABLES}
+
+
 def materialize_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer and return ``table_name, row_count`` of each table written."""
     tables = build_warehouse(spark, data_dir)
@@ -175,32 +204,10 @@ def materialize_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns of the twelve warehouse tables with their 1-based position and Spark type.
-
-    The schemas come from the table definitions, which are exactly what a build stores.
-    """
-    layers = Layers(spark, data_dir)
-    staged = layers.staged
-    fact = number_fact(staged)
-    definitions = {
-        "stage_trips": staged,
-        "dim_date": layers.dim_date,
-        "dim_time": layers.dim_time,
-        "dim_borough": layers.dim_borough,
-        "dim_location": layers.dim_location,
-        "dim_payment_type": dims.dim_payment_type(staged),
-        "dim_rate_code": dims.dim_rate_code(staged),
-        "dim_vendor": dims.dim_vendor(staged),
-        "fact_trip": fact,
-        "agg_location_flows": aggs.agg_location_flows(fact),
-        "agg_daily_demand": aggs.agg_daily_demand(fact, layers.dim_date),
-        "agg_daily_borough_demand": aggs.agg_daily_borough_demand(
-            fact, layers.dim_date, layers.dim_location, layers.dim_borough
-        ),
-    }
+    """Columns of the twelve stored tables of the current release, with their 1-based position and Spark type."""
     rows = [
         (table, field.name, position, field.dataType.simpleString())
-        for table, df in definitions.items()
+        for table, df in current_tables(spark, data_dir).items()
         for position, field in enumerate(df.schema.fields, start=1)
     ]
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, column_type string")

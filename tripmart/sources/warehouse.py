@@ -8,6 +8,7 @@ to the end of the stored schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -38,6 +39,10 @@ class Warehouse:
         df = self.spark.read.parquet(self.path(name))
         return df.select(*columns) if columns else df
 
+    def read_as(self, name: str, schema: StructType) -> DataFrame:
+        """A stored table under a declared schema; columns that it does not name are left out."""
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def tables(self) -> DataFrame:
         """``table_name`` of every stored table directly under the root."""
         names = []
