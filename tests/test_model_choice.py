@@ -11,7 +11,7 @@ from tests.builders import daily, series
 from tripmart.locations import warehouse_root
 from tripmart.operators.model_choice import MODELS
 from tripmart.operators.series import SeriesValidationError
-from tripmart.plans.forecast_jobs import forecast_with_best_model
+from tripmart.plans.forecast_jobs import forecast_accuracy_by_horizon, forecast_with_best_model
 
 START = dt.date(2025, 1, 1)
 WEEK = [10, 50, 20, 70, 30, 5, 90]
@@ -60,3 +60,18 @@ def test_no_series_to_model_is_an_error(spark, tmp_path):
     series(spark, daily(spark, "short", START, [5] * 80)).write.parquet(f"{tmp_path}/demand_series.parquet")
     with pytest.raises(SeriesValidationError):
         forecast_with_best_model(spark, str(tmp_path))
+
+
+def test_accuracy_counts_every_cutoff_and_day_ahead(spark, tmp_path):
+    # Cutoffs after 120, 150 and 180 rows of the first series, and none in the second.
+    values = [WEEK[t % 7] + 20 * (t >= 185) for t in range(215)]
+    rows = daily(spark, "long", START, values) + daily(spark, "short", START, values[:149])
+    series(spark, rows).write.parquet(f"{tmp_path}/demand_series.parquet")
+    found = {(r["model_name"], r["days_ahead"]): r for r in forecast_accuracy_by_horizon(spark, str(tmp_path)).collect()}
+    assert set(found) == {(model, ahead) for model in MODELS for ahead in range(1, 31)}
+    assert {r["forecasts"] for r in found.values()} == {3}
+    # The naive model misses the jump only from the last cutoff, on its days from the sixth on.
+    for ahead in range(1, 31):
+        jump = 20 if ahead > 5 else 0
+        actual = values[180 + ahead - 1]
+        assert tuple(found["naive_weekly", ahead])[3:] == pytest.approx((-jump / 3, jump / 3, jump / 3**0.5, 100 * jump / actual / 3))

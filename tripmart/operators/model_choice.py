@@ -1,9 +1,9 @@
-"""Choosing, for each series, the model that best predicts days it has not seen.
+"""How well each demand model forecasts days it has not seen, and the best one for each series.
 
 Every model follows one rule: given some rows, fit on all of them and forecast the days
-after the last. Applied to all rows it gives the forecast, and applied to all but the last
-``HORIZON_DAYS`` rows a backtest in which no model sees a later value. Both uses are two
-versions of each series, told apart by one more key, so each model runs once for all.
+after the last. Applied to all rows it gives the forecast, and applied to the first rows
+only, a backtest in which no model sees a later value. All these versions of a series are
+told apart by one more key, the number of rows known, so each model runs once for all.
 """
 
 from __future__ import annotations
@@ -24,21 +24,33 @@ MODELS = ["naive_weekly", "trend_plus_weekday", "ridge_calendar", "ridge_calenda
 MIN_LAG_ROWS = MIN_MODEL_ROWS + LAG_WARMUP_ROWS + HORIZON_DAYS
 
 
-def _versions(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Each series as it is (``held_back`` false) and without its last days (true)."""
-    placed = positions(rows.select(*keys, "date", value), keys, holdout=HORIZON_DAYS)
-    known = F.explode(F.when(F.col("is_test"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
-    versions = placed.select(*keys, F.col("n").alias("rows"), "date", value, "t", known.alias("held_back"))
-    return versions.withColumn("is_test", F.lit(False))
+def _versions(rows: DataFrame, keys: list[str], value: str, known: Column) -> DataFrame:
+    placed = positions(rows.select(*keys, "date", value), keys).withColumnRenamed("n", "rows")
+    each = F.explode(F.filter(known.cast("array<int>"), lambda k: F.col("t") < k)).alias("known_rows")
+    return placed.select(*keys, "rows", "date", value, "t", each).withColumn("is_test", F.lit(False))
 
 
-def forecasts_ahead(rows: DataFrame, keys: list[str], value: str = "total_trips") -> DataFrame:
-    """``keys..., held_back, date, model_name, forecast`` of every model for both versions of each series.
+def with_last_days_unseen() -> Column:
+    """Each series whole, and without its last ``HORIZON_DAYS`` rows."""
+    return F.array(F.col("rows"), F.col("rows") - HORIZON_DAYS)
 
-    ``rows`` holds dense series. Forecasts are whole numbers, rounded half to even, and never negative.
+
+def with_regular_cutoffs(first: int = 120, step: int = 30) -> Column:
+    """The first 120, 150, 180, ... rows of each series, as long as ``HORIZON_DAYS`` more follow."""
+    last = F.col("rows") - HORIZON_DAYS
+    return F.when(last >= first, F.sequence(F.lit(first).cast("long"), last, F.lit(step).cast("long"))).otherwise(
+        F.array().cast("array<long>")
+    )
+
+
+def forecasts_ahead(rows: DataFrame, keys: list[str], known: Column, value: str = "total_trips") -> DataFrame:
+    """``keys..., known_rows, date, model_name, forecast``: every model from each number of ``known`` rows.
+
+    ``rows`` holds dense series; ``known`` is an array of row numbers that may use ``rows``, the
+    length of the series. Forecasts are whole numbers, rounded half to even, and never negative.
     """
-    versions = cut_lineage(_versions(rows, keys, value))
-    every = [*keys, "held_back"]
+    versions = cut_lineage(_versions(rows, keys, value, known))
+    every = [*keys, "known_rows"]
 
     naive = fc.naive_weekly(versions, every, value).filter(F.col("split") == "future")
     trend_models = cut_lineage(fc.trend_weekday_fit(versions, every, value).filter(F.col("fit") == "future"))
@@ -63,17 +75,34 @@ def forecasts_ahead(rows: DataFrame, keys: list[str], value: str = "total_trips"
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
 
 
-def backtest_errors(forecasts: DataFrame, rows: DataFrame, keys: list[str], value: str = "total_trips") -> DataFrame:
-    """``keys..., model_name, backtest_mae``: the mean absolute error of each model on the days held back."""
-    unseen = forecasts.filter("held_back").join(rows.select(*keys, "date", F.col(value).alias("actual")), [*keys, "date"])
+def against_actuals(forecasts: DataFrame, rows: DataFrame, keys: list[str], value: str = "total_trips") -> DataFrame:
+    """The forecasts of days that the series has, with the ``actual`` value of the day."""
+    return forecasts.join(rows.select(*keys, "date", F.col(value).alias("actual")), [*keys, "date"])
+
+
+def backtest_errors(unseen: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys..., model_name, backtest_mae``: the mean absolute error of each model."""
     error = F.avg(F.abs(F.col("actual") - F.col("forecast")).cast("double"))
     return unseen.groupBy(*keys, "model_name").agg(error.alias("backtest_mae"))
 
 
-def best_forecasts(forecasts: DataFrame, errors: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys..., date, forecast, model_name, backtest_mae``: the forecast of each series' best model."""
+def best_forecasts(forecasts: DataFrame, errors: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys..., date, forecast, model_name, backtest_mae``: what each series' best model makes of all its rows."""
     order = F.array_position(F.array(*map(F.lit, MODELS)), F.col("model_name"))
     best = errors.groupBy(*keys).agg(F.min(F.struct("backtest_mae", order.alias("order"), "model_name")).alias("best"))
     best = best.select(*keys, "best.model_name", "best.backtest_mae")
-    ahead = forecasts.filter(~F.col("held_back")).join(best, [*keys, "model_name"])
+    whole = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("known_rows"))
+    ahead = forecasts.join(whole, [*keys, "known_rows"]).join(best, [*keys, "model_name"])
     return ahead.select(*keys, "date", "forecast", "model_name", "backtest_mae")
+
+
+def accuracy_by_horizon(unseen: DataFrame) -> DataFrame:
+    """``model_name, days_ahead, forecasts, bias, mae, rmse, mape_pct`` over all series and cutoffs."""
+    error = (F.col("forecast") - F.col("actual")).cast("double")
+    return unseen.groupBy("model_name", "days_ahead").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        (100 * F.avg(F.when(F.col("actual") != 0, F.abs(error) / F.col("actual")))).alias("mape_pct"),
+    )

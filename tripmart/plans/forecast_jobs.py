@@ -12,9 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.expressions import round_half_even
 from tripmart.operators import demand_models as dm
 from tripmart.operators import forecast as fc
-from tripmart.operators import model_choice
+from tripmart.operators import model_choice as choice
 from tripmart.operators import series as sr
 from tripmart.operators.aggregates import agg_daily_borough_demand as borough_daily
 from tripmart.operators.aggregates import agg_daily_demand as daily_demand
@@ -228,12 +229,28 @@ def forecast_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if rows.isEmpty():
         raise sr.SeriesValidationError(f"no series has the {sr.MIN_MODEL_ROWS} dense daily rows the demand models need")
     wh = warehouse(spark, data_dir)
-    forecasts = cut_lineage(model_choice.forecasts_ahead(rows, KEYS))
-    errors = wh.write("forecasting/model_backtests", model_choice.backtest_errors(forecasts, rows, KEYS))
-    best = model_choice.best_forecasts(forecasts, errors, KEYS).withColumnRenamed("forecast", "forecast_trips")
+    forecasts = cut_lineage(choice.forecasts_ahead(rows, KEYS, choice.with_last_days_unseen()))
+    errors = wh.write("forecasting/model_backtests", choice.backtest_errors(choice.against_actuals(forecasts, rows, KEYS), KEYS))
+    best = choice.best_forecasts(forecasts, errors, rows, KEYS).withColumnRenamed("forecast", "forecast_trips")
     return wh.write("forecasting/forecast_best_model", best)
 
 
+def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of every demand model by days ahead, over forecasts from many past dates of each series.
+
+    Writes every forecast with its cutoff and the actual value, and the table of errors.
+    """
+    rows = _prep(spark, data_dir).calendar_rows.select(*KEYS, "date", "total_trips")
+    wh = warehouse(spark, data_dir)
+    forecasts = choice.forecasts_ahead(rows, KEYS, choice.with_regular_cutoffs())
+    first = rows.groupBy(*KEYS).agg(F.min("date").alias("_first"))
+    unseen = choice.against_actuals(forecasts, rows, KEYS).join(first, KEYS)
+    cutoff = F.date_add("_first", F.col("known_rows") - 1)
+    unseen = unseen.withColumn("cutoff", cutoff).withColumn("days_ahead", F.datediff("date", "cutoff")).drop("_first")
+    stored = wh.write("forecasting/forecasts_from_past_dates", unseen)
+    return wh.write("forecasting/accuracy_by_horizon", choice.accuracy_by_horizon(stored))
+
+
 # ---------------------------------------------------------------- revenue model
 
 
@@ -244,9 +261,9 @@ def _revenue_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(sr.positions(rows.join(dense, KEYS, "left_semi"), KEYS, "date"))
 
 
-def _revenue_forecasts(rows: DataFrame) -> DataFrame:
+def _revenue_forecasts(rows: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return dm.calendar_ridge(
-        rows, KEYS, "total_revenue", "ridge_calendar_revenue", digits=2, with_future=True,
+        rows, keys, "total_revenue", "ridge_calendar_revenue", digits=2, with_future=True,
         actual="actual_revenue", forecast="forecast_revenue", bounds=False,
     )
 
@@ -273,6 +290,27 @@ def revenue_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _revenue_metrics(rows, _revenue_forecasts(rows))
 
 
+def forecast_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the city's daily revenue from the trips; writes the series, forecasts and metrics as CSV.
+
+    The series must have every day from its first to its last and enough of them to model.
+    """
+    layers = Layers(spark, data_dir)
+    wh = warehouse(spark, data_dir)
+    revenue = round_half_even(F.col("total_revenue"), 2).alias("total_revenue")
+    daily = cut_lineage(daily_demand(layers.fact, layers.dim_date).select(F.col("full_date").alias("date"), revenue))
+    write_csv(daily, wh.path("forecasting/daily_revenue_csv"), order_by=["date"], single_file=True)
+    found, days = daily.count(), sr.global_date_range(daily)
+    if days is None or found < max(sr.MIN_MODEL_ROWS, (days[1] - days[0]).days + 1):
+        raise sr.SeriesValidationError(f"daily revenue has {found} days in {days}; every day is needed, and {sr.MIN_MODEL_ROWS} at least")
+    rows = cut_lineage(sr.positions(daily, []))
+    forecasts = wh.write("forecasting/forecast_city_revenue", _revenue_forecasts(rows, []))
+    write_csv(forecasts, wh.path("forecasting/forecast_city_revenue_csv"), order_by=["date"])
+    metrics = _scored(forecasts, _train_rows(rows, []), [], "actual_revenue", "forecast_revenue")
+    write_csv(metrics, wh.path("forecasting/forecast_city_revenue_metrics_csv"))
+    return forecasts
+
+
 # ---------------------------------------------------------------- lag model
 
 
