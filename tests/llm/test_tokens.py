@@ -1,6 +1,7 @@
 """Token counts, files and packing against the tokenizer libraries."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from tripmart.llm.encoding import TextEncoder, tokenizer_file
 from tripmart.llm.key_index import PerfectHash
-from tripmart.llm.packing import pack_documents, packed_sequences, plan_places
+from tripmart.llm.packing import best_fit, pack_documents, packed_sequences, plan_places
 from tripmart.llm.token_counts import count_tokens
 from tripmart.llm.token_files import Shard, read_token_files, write_token_files
 
@@ -47,6 +48,16 @@ def test_pieces_give_the_ids_of_whole_texts(name):
         assert ids[offsets[k] : offsets[k + 1]].tolist() == encode(text or "")
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_random_strings_have_the_ids_of_the_library(name):
+    pick = random.Random(4)
+    parts = ["a", "the", "İ", "I", "ß", "é", "e\u0301", "7", "▁", " ", " ", "  ", "\n", "\t", "\xa0", ",", ".", "...", "'s", "-", "中", "😀"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 9))) for _ in range(30_000)]
+    ids, offsets = TextEncoder(tokenizer_file(name)).encode(pa.array(texts))
+    encode = _library(name)
+    assert [t for k, t in enumerate(texts) if ids[offsets[k] : offsets[k + 1]].tolist() != encode(t)] == []
+
+
 def test_counts_come_from_the_cache_once_stored(spark, docs, tmp_path):
     path, cache = tokenizer_file("piece_bpe_32k.model"), f"file://{tmp_path}/cache"
     encode = _library("piece_bpe_32k.model")
@@ -100,8 +111,9 @@ def test_plan_uses_few_sequences_at_any_scale(scale):
     number = np.concatenate([np.arange(n // scale) * scale for n in histogram[1:]])
     sequence, offset = plan_places(histogram).of(length, number)
     assert ((offset + length) <= 512).all()
-    least = -(-int((np.arange(513) * histogram).sum()) // 512)
-    assert sequence.max() <= 1.02 * least + 1
+    # No two documents longer than half a sequence share one.
+    least = max(-(-int((np.arange(513) * histogram).sum()) // 512), int(histogram[257:].sum()))
+    assert sequence.max() < min(1.01 * least, sum(times for _, times in best_fit(histogram)))
 
 
 def test_perfect_hash_is_minimal():

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 
 from tripmart.llm.word_hashes import text_bytes
 
-#: White space by Unicode, beyond what ``\s`` matches in Arrow's patterns.
-_MORE_SPACE = "\x0b\x1c-\x1f\x85\xa0 ᠎ -     　"
+#: White space by Unicode, beyond what ``\s`` matches in Arrow's patterns, and the mark that
+#: stands for a space in subword vocabularies.
+_MORE_SPACE = "\x0b\x1c-\x1f\x85\xa0 ᠎ -     　▁"
 #: A worker forgets its pieces when it has met this many.
 MAX_PIECES = 1_000_000
 
@@ -146,12 +147,13 @@ class TextEncoder:
         data, _ = text_bytes(texts)
         mark = next(c for c in _marks() if c.encode() not in data.tobytes())
         spaces = " " if self._drops_space else " \n"
-        # Byte-level vocabularies also never join a letter to a comma or full stop.
+        # Byte-level vocabularies also never join a letter to a comma or full stop. Only the lower case
+        # of İ ends in a mark that is no letter.
         cuts = spaces if self._drops_space else spaces + ",."
         marked = texts
         for char in cuts:
             marked = pc.replace_substring(marked, char, mark + char)
-        inside = rf"[\s{_MORE_SPACE}][{spaces}]" + ("" if self._drops_space else r"|(^|[^\p{L}\p{N}])[,.]")
+        inside = rf"[\s{_MORE_SPACE}][{spaces}]" + ("" if self._drops_space else r"|(^|[^\p{L}\p{N}]|İ)[,.]")
         runs = pc.match_substring_regex(texts, inside)
         if pc.any(runs).as_py():
             cut = pc.replace_substring_regex(texts.filter(runs), rf"([^\s{_MORE_SPACE}])([{spaces}])", rf"\1{mark}\2")

@@ -7,7 +7,8 @@ however many documents there are:
 2. non-negative least squares finds how often to repeat each so that together they use up
    the histogram; the repeats are rounded down;
 3. the lengths that are left are packed by best fit, longest first, all sequences with the
-   same room at once.
+   same room at once. Where best fit alone needs fewer sequences for all lengths, as it
+   can for a few hundred documents, its plan is taken.
 
 Each document then takes the place that its length and its number among documents of
 that length give it. No document is compared with another, and no group of equal
@@ -125,10 +126,9 @@ class Places:
         return self.first_sequence[at] + key - self.keys[at], self.offset[at]
 
 
-def plan_places(histogram: np.ndarray) -> Places:
-    """Place every length of the histogram; bar ``k`` counts documents of length ``k``."""
-    left = histogram.astype(np.int64).copy()
-    left[0] = 0
+def pattern_plan(histogram: np.ndarray) -> list[tuple[list[tuple[int, int]], int]]:
+    """Patterns repeated as least squares says, and best fit for the rest."""
+    left = histogram.copy()
     plan: list[tuple[list[tuple[int, int]], int]] = []
     patterns = fill_patterns(left)
     if len(patterns):
@@ -140,7 +140,14 @@ def plan_places(histogram: np.ndarray) -> Places:
                 for length in own:
                     left[length] -= times
                 plan.append(([(length, 1) for length in own], int(times)))
-    plan += best_fit(left)
+    return plan + best_fit(left)
+
+
+def plan_places(histogram: np.ndarray) -> Places:
+    """Place every length of the histogram; bar ``k`` counts documents of length ``k``."""
+    bars = histogram.astype(np.int64).copy()
+    bars[0] = 0
+    plan = min(pattern_plan(bars), best_fit(bars), key=lambda packed: sum(times for _, times in packed))
     ranges, taken, sequence = [], np.zeros(len(histogram), dtype=np.int64), 0
     for lengths, times in plan:
         offset = 0

@@ -2,11 +2,11 @@
 
 Documents are dealt out in ascending id order, and each task writes one shard:
 
-* ``NAME.ids``: the ids of its documents one after another, as little-endian unsigned 32-bit
-  numbers and nothing else;
+* ``NAME.ids``: the ids of its documents one after another, as little-endian unsigned numbers
+  and nothing else. They take two bytes each if the whole vocabulary fits, else four;
 * ``NAME.npz``: the index, NumPy arrays of a minimal perfect hash of the document ids and,
   for each of its slots, a fingerprint of the id, the first token in the shard and the
-  number of tokens, and the document ids in order.
+  number of tokens, and the document ids in order, and the width of an id.
 
 A file gets its name anew in each attempt of a task, and only files of attempts that
 succeeded are listed in the manifest, so a lost executor leaves no half-written shard in
@@ -35,6 +35,21 @@ from tripmart.llm.word_hashes import mix, text_slices
 
 _MANIFEST = "shard int, path string, n_docs long, n_ids long"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Ids read from a shard at once.
+IDS_AT_ONCE = 4_000_000
+
+
+def id_width(tokenizer_path: str, end_id: int) -> int:
+    """Bytes that hold every id of a vocabulary, and the end id: 2 or 4."""
+    if tokenizer_path.endswith(".model"):
+        import sentencepiece
+
+        highest = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path).get_piece_size() - 1
+    else:
+        from tokenizers import Tokenizer
+
+        highest = max(Tokenizer.from_file(tokenizer_path).get_vocab(with_added_tokens=True).values())
+    return 2 if max(highest, end_id) < 2**16 else 4
 
 
 def _hashed(doc_ids: np.ndarray, occurrence: np.ndarray | int = 0) -> np.ndarray:
@@ -62,6 +77,7 @@ class Shard:
     lengths: np.ndarray
     doc_ids: np.ndarray
     n_null: int
+    width: int
 
     @classmethod
     def open(cls, path: str) -> Shard:
@@ -69,7 +85,7 @@ class Shard:
         with files.open_input_file(f"{path}.npz") as file:
             x = np.load(io.BytesIO(file.read()))
         hashes = PerfectHash(x["words"], x["before"], x["sizes"])
-        return cls(files, path, hashes, x["fingerprints"], x["starts"], x["lengths"], x["doc_ids"], int(x["n_null"]))
+        return cls(files, path, hashes, x["fingerprints"], x["starts"], x["lengths"], x["doc_ids"], int(x["n_null"]), int(x["width"]))
 
     def find(self, doc_ids: np.ndarray, occurrence: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
         """First token and number of tokens of each document; -1 and 0 for an unknown id."""
@@ -85,10 +101,25 @@ class Shard:
         if start < 0:
             return None
         with self.files.open_input_file(f"{self.path}.ids") as file:
-            return np.frombuffer(file.read_at(4 * length, 4 * start), dtype="<u4")
+            return self._read(file, start, length)
+
+    def _read(self, file: pa.NativeFile, start: int, length: int) -> np.ndarray:
+        data = file.read_at(self.width * length, self.width * start)
+        return np.frombuffer(data, dtype=f"<u{self.width}").astype("<u4")
+
+    def documents(self, starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of documents that lie one after another, read in large blocks."""
+        first = 0
+        with self.files.open_input_file(f"{self.path}.ids") as file:
+            while first < len(starts):
+                begin = int(starts[first])
+                last = max(int(np.searchsorted(starts + lengths, begin + IDS_AT_ONCE, side="right")), first + 1)
+                block = self._read(file, begin, int(starts[last - 1] + lengths[last - 1]) - begin)
+                yield from np.split(block, starts[first + 1 : last] - begin)
+                first = last
 
 
-def _write_shard(folder: str, encoder, end_id: int, batches: Iterator[pa.RecordBatch]) -> tuple[str, int, int]:
+def _write_shard(folder: str, encoder, end_id: int, width: int, batches: Iterator[pa.RecordBatch]) -> tuple[str, int, int]:
     files, root = fs.FileSystem.from_uri(folder)
     name = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
     files.create_dir(root, recursive=True)
@@ -101,7 +132,7 @@ def _write_shard(folder: str, encoder, end_id: int, batches: Iterator[pa.RecordB
             for texts in text_slices(batch.column("text")):
                 ids, offsets = encoder.encode(texts)
                 lengths.append(np.diff(offsets) + 1)
-                out.write(np.insert(ids, offsets[1:], end_id).astype("<u4").tobytes())
+                out.write(np.insert(ids, offsets[1:], end_id).astype(f"<u{width}").tobytes())
     doc_ids, lengths = np.concatenate(doc_ids), np.concatenate(lengths)
     keys = _hashed(doc_ids, _occurrences(doc_ids))
     hashes = PerfectHash.of(keys)
@@ -120,6 +151,7 @@ def _write_shard(folder: str, encoder, end_id: int, batches: Iterator[pa.RecordB
         sizes=hashes.sizes,
         doc_ids=doc_ids,
         n_null=n_null,
+        width=width,
         **{k: v[by_slot] for k, v in table.items()},
     )
     with files.open_output_stream(f"{root}/{name}.npz") as out:
@@ -137,6 +169,7 @@ def write_token_files(
     or empty text is written as its end id alone. An empty table writes no shard. Other
     columns are ignored, whatever their names.
     """
+    width = id_width(tokenizer_path, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next((b for b in batches if b.num_rows), None)
@@ -147,7 +180,7 @@ def write_token_files(
             yield first
             yield from batches
 
-        path, n_docs, n_ids = _write_shard(folder, text_encoder(tokenizer_path), end_id, all_batches())
+        path, n_docs, n_ids = _write_shard(folder, text_encoder(tokenizer_path), end_id, width, all_batches())
         row = {"shard": TaskContext.get().partitionId(), "path": path, "n_docs": n_docs, "n_ids": n_ids}
         yield pa.RecordBatch.from_pylist(
             [row], pa.schema([("shard", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())])
@@ -162,7 +195,7 @@ def read_token_files(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """What the files hold, one row per document: ``doc_id, start, n_tokens, ids_crc32``.
 
     ``start`` counts the ids of all documents before it in all shards. Each document is
-    found through the index of its shard; ``ids_crc32`` is computed from the bytes read.
+    found through the index of its shard; ``ids_crc32`` is that of its ids as 32-bit numbers.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +203,7 @@ def read_token_files(spark: SparkSession, manifest: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 shard = Shard.open(row["path"])
                 starts, lengths = shard.find(shard.doc_ids, _occurrences(shard.doc_ids))
-                with shard.files.open_input_file(f"{shard.path}.ids") as file:
-                    crc = [zlib.crc32(file.read_at(4 * n, 4 * s)) for s, n in zip(starts.tolist(), lengths.tolist(), strict=True)]
+                crc = [zlib.crc32(ids.tobytes()) for ids in shard.documents(starts, lengths)]
                 missing = np.arange(len(starts)) < shard.n_null
                 columns = [
                     pa.array(shard.doc_ids, mask=missing),
