@@ -125,3 +125,14 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     expected = {k: 10 for k in range(10, 41)} | {k: 100 for k in range(100, 140)} | {5: 5, 6: 5, 7: 5}
     assert {r["id"]: r["component"] for r in found} == expected
     assert len(found) == len(expected)
+
+
+def test_rows_with_one_id_or_none_keep_their_own_lines(spark):
+    texts = ["a first line of the text\nthe same words", "something else\na unique closing remark", "the same words\nanother unique remark"]
+    rows = [(key, text, "kept") for key in (None, 7) for text in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _removed string")
+    left = remove_repeated_lines(docs)
+    assert left.columns == docs.columns and {r["_removed"] for r in left.collect()} == {"kept"}
+    lines = [line for r in left.collect() for line in r["text"].split("\n") if line]
+    assert set(lines) == {line for text in texts for line in text.split("\n")}
+    assert len(lines) < sum(len(text.split("\n")) for text in texts) * 2

@@ -39,8 +39,8 @@ def test_failing_lines_leave_the_text(spark):
 
 def test_notices_of_any_length_leave_the_text(spark):
     first, second, third = (" ".join(f"{name}{k}" for k in range(30)) for name in ("clause", "terms", "subject"))  # made up for the test
-    notices = [f"Copyright 2020 the authors {first}", f"  Licensed under the {second}", "Click here to agree"]
-    prose = f"{PROSE}\nReaders who click here find {third}"
+    notices = [f"Copyright 2020 the authors {first}", f"  Licensed under the Open Example License {second}", "Click here to agree"]
+    prose = f"{PROSE}\nReaders who click here find {third}\nCopyright law protects the authors of books.\nReleased under pressure, the valve opened."
     assert min(map(len, notices[:2])) > 200
     left = clean_texts(_docs(spark, {1: "\n".join([*notices, prose])})).first()
     assert left["text"] == prose

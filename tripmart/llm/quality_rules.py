@@ -23,10 +23,10 @@ from tripmart.llm.storage import settled
 
 #: White space besides the space itself.
 _OTHER_SPACE = "\t\n\x0b\x0c\r"
-#: How licence and copyright notices begin, whatever their length.
+#: How licence and copyright notices begin, whatever their length: with a sign, a year or the name of a licence.
 NOTICE_OPENINGS = (
-    r"(?i)^\s*(licensed under |released under |all rights reserved|copyright |\(c\) |©|"
-    r"this work is licensed)"
+    r"(?i)^\s*(©|copyright\W{1,3}(\(c\)|©|\d{4})|\(c\)\s*(copyright\s*)?\d{4}|all rights reserved|this work is licensed|"
+    r"(licensed|released) under (the |an? )?((\S+ ){0,5}?\S*licen[cs]e\b|(mit|bsd|apache|gnu|l?gpl|mozilla|mpl|cc|creative commons)\b))"
 )
 #: Phrases near the start of short notices that say nothing about the subject of a page.
 NOTICE_PHRASES = (
