@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import reports
+from tripmart.operators import fleet, reports
 from tripmart.operators.aggregates import agg_location_flows
 from tripmart.operators.measures import DASHBOARD_MEASURES
 from tripmart.plans.inputs import Layers
@@ -140,3 +140,8 @@ def dashboard_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's measures for every slicer setting, so that a filter reads one row."""
     cube = reports.slicer_cube(_star(spark, data_dir))
     return warehouse(spark, data_dir).write("dashboard_slicer_cube", cube.coalesce(1))
+
+
+def vehicles_in_use_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that carry passengers at the same time, for every hour: the fleet that demand requires."""
+    return fleet.vehicles_in_use_by_hour(Layers(spark, data_dir).staged).orderBy("hour_start")
