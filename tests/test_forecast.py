@@ -13,6 +13,7 @@ from tripmart.operators import demand_models as dm
 from tripmart.operators import forecast as fc
 from tripmart.operators import series as sr
 from tripmart.operators.metrics import forecast_metrics
+from tripmart.operators.ridge import recursive_lag_forecast
 
 D = dt.date
 KEYS = ["series_key"]
@@ -128,6 +129,8 @@ def test_lag_model_backtest_and_recursive_future(spark, made_up):
     models = dm.lag_ridge_models(rows, KEYS, "total_trips", with_future=True)
     back = dm.lag_ridge_backtest(rows, KEYS, "total_trips", "m", models).toPandas()
     ahead = dm.lag_ridge_future(rows, KEYS, "total_trips", "m", models=models).toPandas()
+    refit = models.filter("fit = 'future'").drop("fit")
+    fractions = recursive_lag_forecast(rows.select(*KEYS, "date", "total_trips"), refit, KEYS, whole=False).toPandas()
     comp = sr.complete_daily_series(usable, KEYS).toPandas()
     for key, g in comp.groupby("series_key"):
         g = g.sort_values("date").reset_index(drop=True)
@@ -149,19 +152,18 @@ def test_lag_model_backtest_and_recursive_future(spark, made_up):
                 mine = back[back.series_key == key].sort_values("date")["forecast_trips"].to_numpy()
                 assert np.abs(mine - np.round(pred)).max() <= 1
             else:
-                hist = list(y)
                 last = g["date"].max()
-                expected = []
-                for h in range(1, 31):
-                    d = last + dt.timedelta(days=h)
-                    lag = pd.DataFrame({"lag_7": [hist[-7]], "lag_14": [hist[-14]],
-                                        "rolling_mean_7": [np.mean(hist[-7:])], "rolling_mean_14": [np.mean(hist[-14:])]})
-                    v = max(0.0, float(np.round(b + (_design(pd.Series([d]), cats_dow, cats_month, lag) @ beta)[0])))
-                    hist.append(v)
-                    expected.append(v)
-                mine = ahead[ahead.series_key == key].sort_values("date")["forecast_trips"].to_numpy()
-                assert len(mine) == 30
-                assert np.abs(mine - np.array(expected)).max() <= 1
+                for predicted, whole in ((ahead, True), (fractions, False)):
+                    hist = list(y)
+                    for h in range(1, 31):
+                        d = last + dt.timedelta(days=h)
+                        lag = pd.DataFrame({"lag_7": [hist[-7]], "lag_14": [hist[-14]],
+                                            "rolling_mean_7": [np.mean(hist[-7:])], "rolling_mean_14": [np.mean(hist[-14:])]})
+                        v = max(0.0, (b + _design(pd.Series([d]), cats_dow, cats_month, lag) @ beta)[0])
+                        hist.append(float(np.round(v)) if whole else v)
+                    mine = predicted[predicted.series_key == key].sort_values("date")["forecast_trips"].to_numpy()
+                    assert len(mine) == 30
+                    assert np.abs(mine - np.array(hist[-30:])).max() <= (1 if whole else 1e-6)
 
 
 def test_metrics(spark):

@@ -16,7 +16,7 @@ Sorts carry tie-breakers on the grouping columns so every ordering is total.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -439,6 +439,20 @@ def measures_by_pickup_borough(star: Star) -> DataFrame:
     )
 
 
+def with_one_borough(star: Star) -> Callable[[DataFrame], DataFrame]:
+    """Give each row the ``borough`` of its ``pickup_location_key``, and never repeat or drop a row.
+
+    A location with several boroughs takes the first by code point; one without any is ``Unknown``.
+    """
+    zones = star.geography().groupBy("location_key").agg(F.min("borough").alias("_borough"))
+
+    def attach(rows: DataFrame) -> DataFrame:
+        joined = rows.join(zones, rows["pickup_location_key"] == zones["location_key"], "left")
+        return joined.withColumn("borough", F.coalesce("_borough", F.lit("Unknown"))).drop("location_key", "_borough")
+
+    return attach
+
+
 #: The slicers of the dashboard: one value per trip each.
 SLICERS = ["month_number", "borough", "day_period", "payment_type_desc"]
 
@@ -459,13 +473,7 @@ def slicer_cube(star: Star) -> DataFrame:
         code_label(F.col("payment_type_key"), PAYMENT_TYPE_LABELS).alias("payment_type_desc"),
         F.col("pickup_location_key"),
     ]
-    zones = star.geography().groupBy("location_key").agg(F.min("borough").alias("_borough"))
-
-    def with_borough(totals: DataFrame) -> DataFrame:
-        joined = totals.join(zones, totals["pickup_location_key"] == zones["location_key"], "left")
-        return joined.withColumn("borough", F.coalesce("_borough", F.lit("Unknown")))
-
-    return evaluate(star.fact, DASHBOARD_MEASURES, keys, with_borough, SLICERS, every_subset=True)
+    return evaluate(star.fact, DASHBOARD_MEASURES, keys, with_one_borough(star), SLICERS, every_subset=True)
 
 
 def pickup_vs_dropoff_by_borough_month(star: Star) -> DataFrame:

@@ -201,13 +201,13 @@ def coefficients(models: DataFrame, keys: list[str], with_lags: bool) -> DataFra
 
 
 def recursive_lag_forecast(
-    history: DataFrame, models: DataFrame, keys: list[str], value: str = "total_trips", horizon: int = 30
+    history: DataFrame, models: DataFrame, keys: list[str], value: str = "total_trips", horizon: int = 30, whole: bool = True
 ) -> DataFrame:
-    """Forecast ``horizon`` days per series, feeding each rounded prediction back.
+    """Forecast ``horizon`` days per series, feeding each prediction back, rounded if ``whole``.
 
     Each step's lags and trailing means come from the last 14 history values, which start
-    as the series' last 14 actuals; the prediction max(0, round half to even) is appended
-    to that history. The calendar part of each step's prediction is computed in Spark for
+    as the series' last 14 actuals; the prediction, at least 0 and rounded half to even unless
+    fractions are asked for, is appended to that history. The calendar part of each step's prediction is computed in Spark for
     the future dates; the fold over the steps runs inside one ``aggregate`` expression.
     Returns ``keys..., date, forecast_trips``.
     """
@@ -244,7 +244,7 @@ def recursive_lag_forecast(
         mean7 = F.aggregate(F.slice(h, -7, 7), F.lit(0.0), lambda a, v: a + v) / 7.0
         mean14 = F.aggregate(h, F.lit(0.0), lambda a, v: a + v) / 14.0
         pred = s["c"] + b7 * F.element_at(h, -7) + b14 * F.element_at(h, -14) + m7 * mean7 + m14 * mean14
-        v = F.greatest(F.lit(0.0), round_half_even(pred))
+        v = F.greatest(F.lit(0.0), round_half_even(pred) if whole else pred)
         return F.struct(
             F.concat(F.slice(h, 2, 13), F.array(v)).alias("h"),
             F.concat(acc["out"], F.array(F.struct(s["date"].alias("date"), v.alias("forecast")))).alias("out"),
@@ -254,5 +254,5 @@ def recursive_lag_forecast(
     init = F.struct(F.col("h").alias("h"), F.array().cast(out_type).alias("out"))
     folded = per_series.select(*keys, F.aggregate("steps", init, step)["out"].alias("out"))
     return folded.select(*keys, F.explode("out").alias("o")).select(
-        *keys, F.col("o.date").alias("date"), F.col("o.forecast").cast("long").alias("forecast_trips")
+        *keys, F.col("o.date").alias("date"), F.col("o.forecast").cast("long" if whole else "double").alias("forecast_trips")
     )

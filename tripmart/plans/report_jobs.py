@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import fleet, reports
+from tripmart.operators import fleet, reports, revenue_drivers
 from tripmart.operators.aggregates import agg_location_flows
 from tripmart.operators.measures import DASHBOARD_MEASURES
 from tripmart.plans.inputs import Layers
@@ -145,3 +145,9 @@ def dashboard_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicles_in_use_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that carry passengers at the same time, for every hour: the fleet that demand requires."""
     return fleet.vehicles_in_use_by_hour(Layers(spark, data_dir).staged).orderBy("hour_start")
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed each month's revenue: volume, mix, fares, tips or other charges, by borough and distance."""
+    drivers = revenue_drivers.revenue_change_drivers(_star(spark, data_dir))
+    return drivers.orderBy("month_number", "borough", "distance_bucket")
