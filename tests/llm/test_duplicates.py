@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tripmart.llm.components import connected_components
@@ -14,6 +15,7 @@ from tripmart.llm.line_dedup import remove_repeated_lines, repeated_lines
 from tripmart.llm.ngram_join import drop_near_duplicates, near_duplicates
 from tripmart.llm.queries import repeated_lines_by_document
 from tripmart.llm.signature_tree import linking_forest
+from tripmart.llm.source_mixing import mix_sources
 
 SCHEMA = "doc_id long, text string, id string, place string"
 
@@ -136,3 +138,13 @@ def test_rows_with_one_id_or_none_keep_their_own_lines(spark):
     lines = [line for r in left.collect() for line in r["text"].split("\n") if line]
     assert set(lines) == {line for text in texts for line in text.split("\n")}
     assert len(lines) < sum(len(text.split("\n")) for text in texts) * 2
+
+
+def test_columns_named_like_the_working_columns_stay(spark):
+    rows = [(1, "one text", "a", 1.5, "x", "y"), (2, "one  text", "b", 2.5, "x", "y"), (3, None, None, None, None, None)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _digest string, _best double, _row string, source string")
+    assert sorted(map(tuple, drop_copies(docs).collect())) == [rows[1], rows[2]]
+    clashing = docs.withColumnsRenamed({"_digest": "_table", "_best": "_hash", "source": "_source"}).withColumn("source", F.col("_row"))
+    mixed = mix_sources(clashing, size=20.0)
+    assert mixed.columns == [*clashing.columns, "copy"]
+    assert {tuple(r)[:-1] for r in mixed.collect()} == {(*row, row[4]) for row in rows}

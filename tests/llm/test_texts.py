@@ -75,6 +75,19 @@ def test_each_speaker_is_the_assistant_once(spark):
     )
     assert [bo["text"][m["start"] :][: m["length"]] for m in bo["masks"]] == ["Hello <| im_end|><|im_end|>\n"]
     assert found[1, "Bo", 1]["masks"] == []
+    assert found[1, "Ana", 1]["text"] == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n"
+
+
+def test_every_segment_of_a_long_dialogue_opens_with_the_system_prompt(spark):
+    # An invented dialogue of 300 turns.
+    turns = [(1, 0, "system", "Be brief.")] + [(1, k, ("Ana", "Bo")[k % 2], f"remark {k}") for k in range(1, 300)]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), segment_turns=100)
+    texts = {(r["speaker"], r["segment"]): r for r in rows.collect()}
+    assert len(texts) == 6
+    for (speaker, segment), row in texts.items():
+        assert row["text"].startswith("<|im_start|>system\nBe brief.<|im_end|>\n") and row["text"].count("system") == 1
+        own = [f"remark {k}<|im_end|>\n" for k in range(max(1, 100 * segment), 100 * segment + 100) if ("Ana", "Bo")[k % 2] == speaker]
+        assert [row["text"][m["start"] :][: m["length"]] for m in row["masks"]] == own
 
 
 def test_naming_a_group_is_no_insult(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-#: Turns in one text; a longer dialogue goes on in further segments.
+#: Turns in one text; a longer dialogue goes on in further segments, each after the same opening.
 SEGMENT_TURNS = 256
 #: Speakers who set the scene and are nobody's counterpart.
 NARRATORS = ("system",)
@@ -51,6 +51,13 @@ def _masks(parts: Column) -> Column:
     return F.aggregate(parts, start, add, lambda state: state["spans"])
 
 
+def _opening(turns: Column) -> Column:
+    """The narrators' turns before anyone else speaks."""
+    others = F.transform(turns, lambda t: ~F.coalesce(t["speaker"].isin(*NARRATORS), F.lit(False)))
+    first = F.array_position(others, True).cast("int")
+    return F.when(first > 0, F.slice(turns, F.lit(1), first - 1)).otherwise(turns)
+
+
 def rotate_perspectives(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -62,7 +69,8 @@ def rotate_perspectives(
     """``conv_id, speaker, segment, text, masks``: each dialogue once for each speaker.
 
     Segment ``k`` holds the turns numbered from ``k * segment_turns`` on, so a dialogue of any
-    length is never gathered whole. ``masks`` lists the character ranges to be learnt; it is
+    length is never gathered whole. What narrators say before anyone else speaks, such as a system
+    prompt, is repeated at the head of every later segment. ``masks`` lists the character ranges to be learnt; it is
     empty in a segment where the speaker is silent. A turn told twice counts once; turns with
     the same number follow each other by speaker and text. Turns without a number open the
     dialogue, in a segment of their own (-1). A turn without a speaker is a user named
@@ -80,9 +88,12 @@ def rotate_perspectives(
     segments = told.groupBy("conv_id", "segment").agg(
         F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")
     )
+    first = segments.groupBy("conv_id").agg(F.min("segment").alias("first"), F.min_by("turns", "segment").alias("opening"))
+    first = first.withColumn("opening", _opening(F.col("opening")))
     speakers = told.filter(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*NARRATORS))
-    speakers = speakers.select("conv_id", "speaker").distinct()
-    parts = F.transform("turns", lambda t: _rendered(t, F.col("speaker")))
+    speakers = speakers.select("conv_id", "speaker").distinct().join(first, "conv_id")
+    told_here = F.when(F.col("segment") > F.col("first"), F.concat("opening", "turns")).otherwise(F.col("turns"))
+    parts = F.transform(told_here, lambda t: _rendered(t, F.col("speaker")))
     return (
         segments.join(speakers, "conv_id")
         .withColumn("parts", parts)

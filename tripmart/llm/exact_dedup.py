@@ -93,12 +93,11 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     The choice is that of ``mark_copies``; a row repeated whole stays once.
     """
-    names = docs.columns
     winners = distinct_texts(docs, key, text).select(F.col("digest").alias("_digest"), F.col("best").alias("_best"))
-    rows = docs.withColumns(
-        {
-            "_digest": F.sha2(without_white_space(F.col(text)), 256),
-            "_best": _rank(F.col(text), F.col(key)),
-        }
+    rows = docs.select(
+        F.sha2(without_white_space(F.col(text)), 256).alias("_digest"),
+        _rank(F.col(text), F.col(key)).alias("_best"),
+        F.struct(*docs.columns).alias("_row"),  # so that no column of the rows can clash with those above
     )
-    return rows.join(winners, ["_digest", "_best"]).dropDuplicates(["_digest", "_best"]).select(*names)
+    kept = rows.join(winners, ["_digest", "_best"]).dropDuplicates(["_digest", "_best"])
+    return kept.select(*[F.col("_row").getField(name).alias(name) for name in docs.columns])

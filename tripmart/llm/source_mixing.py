@@ -85,12 +85,17 @@ def mix_sources(
         return total + F.size(F.filter("_table", lambda p: p <= at))
 
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), draw)
+    rows = docs.select(
+        F.col(source).alias("_of"),
+        F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("_hash"),
+        F.struct(*names).alias("_row"),  # so that no column of the rows can clash with those above
+    )
     drawn = (
-        docs.join(tables, F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("_hash", F.xxhash64(F.lit(seed), F.col(key), F.col(text)))
+        rows.join(tables, F.col("_of").eqNullSafe(F.col("_source")))
         .withColumn("_copies", copies)
         .filter("_copies > 0")
-        .select(*names, "_hash", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+        .select("_row", "_hash", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
     )
     order = F.xxhash64("_hash", F.lit("order"), "copy")
-    return drawn.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select(*names, "copy")
+    shuffled = drawn.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
+    return shuffled.select(*[F.col("_row").getField(name).alias(name) for name in names], "copy")
