@@ -52,6 +52,7 @@ def test_held_out_trips_are_predicted_well(spark, sf001):
         F.avg(F.abs(F.col("trip_duration_minutes") - F.col("predicted_minutes"))), F.avg(F.abs(F.col("trip_duration_minutes") - median))
     ).first()
     assert error <= 0.6 * plain
+    assert len(warehouse(spark, sf001).read("models/trip_minutes").inputFiles()) > 1  # not fitted by a single task
     metrics = warehouse(spark, sf001).read("predictions/trip_minutes_metrics").first()
     assert metrics["mae"] == pytest.approx(error, abs=0.01)
 

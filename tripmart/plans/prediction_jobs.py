@@ -27,7 +27,7 @@ def predict_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = Layers(spark, data_dir).staged
     last = staged.agg(F.max("pickup_date")).first()[0]
     first_held_out = F.date_sub(F.lit(last).cast("date"), sr.HOLDOUT_DAYS - 1)
-    model = wh.write("models/trip_minutes", fit_trip_minutes(staged.filter(F.col("pickup_date") < first_held_out)).coalesce(1))
+    model = wh.write("models/trip_minutes", fit_trip_minutes(staged.filter(F.col("pickup_date") < first_held_out)))
     predicted = predict(staged.filter(F.col("pickup_date") >= first_held_out), model).select(
         "tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "trip_duration_minutes", "predicted_minutes"
     )
