@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.builders import daily, series, trip, trips, zones
+from tripmart.operators.profiling import anomalies_by_file
 from tripmart.operators.series import SeriesValidationError
 from tripmart.plans import forecast_jobs, incremental_jobs, profile_jobs, report_jobs, stream_jobs, warehouse_jobs
 
@@ -111,3 +112,11 @@ def test_anomalies_by_file(spark, tmp_path):
         (march, "total_mismatch", 3, 1, 2),
         *[(april, pattern, 0, 0, 0) for pattern in ("repeat", "reversal", "total_mismatch")],
     ]
+
+
+def test_repeats_are_told_by_every_column_but_counted_without_whole_rows(spark):
+    rows = [trip(extra=None, tolls_amount=5.0), trip(extra=5.0, tolls_amount=None), *[trip(extra=-0.0, tolls_amount=None)] * 2, trip(extra=0.0, tolls_amount=None)]
+    found = anomalies_by_file(trips(spark, rows))
+    assert {r["pattern"]: (r["raw_rows"], r["staged_rows"]) for r in found.collect()}["repeat"] == (2, 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("tolls_amount" in line for line in plan.splitlines() if "Aggregate" in line)

@@ -181,28 +181,41 @@ def anomalies_by_file(raw: DataFrame, limits: CleaningLimits = DEFAULT_LIMITS) -
       (NULL ones count as 0, a NULL total is no mismatch);
     * ``repeat``: each further row equal to another in every column, NULL equal to NULL.
 
-    Equal rows share their patterns and their fate in cleaning, so one aggregate over whole
-    rows, combined on each task first, serves all three. A file without a pattern has a
-    row of zeros; an empty table gives an empty result.
+    Equal rows share their patterns and their fate in cleaning, so one aggregate over rows
+    serves all three. It knows a row by two hashes of 64 bits and a tag of its file, its patterns
+    and its fate, a fraction of its size. A file without a pattern has a row of zeros; an empty
+    table gives an empty result.
     """
     components = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in MONEY_COMPONENTS), F.lit(0.0))
     # Rounded, so that binary fractions do not push an exact half cent over the limit.
     off = F.round(F.abs(F.col("total_amount") - components), 6) > 0.005
     reversal = F.col("payment_type").isin(3, 4) & (F.col("total_amount") < 0)
+    # Hashes pass over NULLs, so they also cover which columns are NULL.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in raw.columns])
+    file = F.shiftleft(F.xxhash64("source_file"), 3)
+    flags = [(reversal, 1), (off, 2), (passes_all_rules(limits), 4)]
+    tag = sum((F.when(flag, bit).otherwise(0) for flag, bit in flags), file)
+    keys = raw.select(*[F.xxhash64(F.lit(k), nulls, *raw.columns).alias(f"_hash{k}") for k in (0, 1)], tag.alias("_tag"))
+    per_tag = (
+        keys.groupBy("_hash0", "_hash1", "_tag")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("_tag")
+        .agg(F.sum("_rows").alias("_rows"), F.sum(F.col("_rows") - 1).alias("repeat"))
+    )
     rows = F.col("_rows")
     counted = {
-        "reversal": F.when(reversal, rows).otherwise(0),
-        "total_mismatch": F.when(off, rows).otherwise(0),
-        "repeat": rows - 1,
+        "reversal": F.when(F.col("_tag").bitwiseAND(1) != 0, rows).otherwise(0),
+        "total_mismatch": F.when(F.col("_tag").bitwiseAND(2) != 0, rows).otherwise(0),
+        "repeat": F.col("repeat"),
     }
+    passes = F.col("_tag").bitwiseAND(4) != 0
+    files = raw.select("source_file").distinct().withColumn("_file", file)
     per_file = (
-        raw.groupBy(*raw.columns)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .select("source_file", passes_all_rules(limits).alias("_passes"), *[n.alias(name) for name, n in counted.items()])
+        per_tag.join(files, F.col("_tag").bitwiseAND(-8) == F.col("_file"))
         .groupBy("source_file")
         .agg(
-            *[F.sum(name).alias(name) for name in counted],
-            *[F.sum(F.when(F.col("_passes"), F.col(name)).otherwise(0)).alias(f"{name}_staged") for name in counted],
+            *[F.sum(n).alias(name) for name, n in counted.items()],
+            *[F.sum(F.when(passes, n).otherwise(0)).alias(f"{name}_staged") for name, n in counted.items()],
         )
     )
     patterns = [
