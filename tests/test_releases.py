@@ -42,7 +42,7 @@ def test_quarantined_and_staged_trips_are_the_input(spark, folder):
         *[["distance_not_negative", "distance_at_most_200"]] * 2,
         ["year_2025", "dropoff_not_before_pickup", "tip_not_negative", "pickup_location_present", "duration_1_to_600"],
     ]
-    # A build writes both tables in one pass; NULL fees become 0 only in the staged one.
+    # A build writes both tables; NULL fees become 0 only in the staged one.
     warehouse_jobs.build_warehouse(spark, folder)
     release = warehouse_jobs.releases(spark, folder).current()
     assert sorted(map(repr, release.read("quarantined_trips").select(*QUARANTINE_COLUMNS).collect())) == sorted(map(repr, rejected.collect()))
@@ -113,3 +113,13 @@ def test_a_second_load_opens_no_trip_file(spark, folder, monkeypatch):
             assert job(spark, folder).agg(F.sum("total_trips")).first()[0] == total
         assert [len(paths) for paths in read] == ([files] * 2 if files else [])
         read.clear()
+
+
+def test_the_fact_keeps_the_order_in_which_trips_arrive(spark, tmp_path):
+    days = [9, 2, 7, 2, 5]
+    rows = [trip(tpep_pickup_datetime=T(2025, 3, d, 8), tpep_dropoff_datetime=T(2025, 3, d, 9)) for d in days]
+    trips(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/trip_records.parquet")
+    zones(spark).write.parquet(f"{tmp_path}/zone_lookup.parquet")
+    for fact in (warehouse_jobs.fact_trip(spark, str(tmp_path)), warehouse_jobs.build_warehouse(spark, str(tmp_path))["fact_trip"]):
+        stored = fact.select("trip_id", "pickup_date_key").coalesce(1).collect()
+        assert [tuple(r) for r in stored] == [(k, 20250300 + d) for k, d in enumerate(days, start=1)]

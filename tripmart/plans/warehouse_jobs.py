@@ -28,10 +28,6 @@ from tripmart.sources.warehouse import Warehouse
 
 RAW_TABLE = "raw_trips"
 
-# The stored fact is sorted by pickup day within each file, so the Parquet row-group
-# statistics let date-bounded reads skip row groups, without a folder per day.
-FACT_SORT = ["pickup_date_key"]
-
 # The twelve tables of a warehouse build, in build order.
 WAREHOUSE_TABLES = [
     "stage_trips",
@@ -77,7 +73,7 @@ def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged trips, number them into the fact and store it."""
     wh = warehouse(spark, data_dir)
     staged = _stored_staged(spark, data_dir, wh)
-    return wh.write("fact_trip", number_fact(staged).sortWithinPartitions(*FACT_SORT))
+    return wh.write("fact_trip", number_fact(staged))
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +150,7 @@ def write_tables(wh: Release, layers: Layers) -> dict[str, DataFrame]:
     out["dim_payment_type"] = wh.write("dim_payment_type", dims.dim_payment_type(staged))
     out["dim_rate_code"] = wh.write("dim_rate_code", dims.dim_rate_code(staged))
     out["dim_vendor"] = wh.write("dim_vendor", dims.dim_vendor(staged))
-    out["fact_trip"] = fact = wh.write("fact_trip", number_fact(staged).sortWithinPartitions(*FACT_SORT))
+    out["fact_trip"] = fact = wh.write("fact_trip", number_fact(staged))
     out["agg_location_flows"] = wh.write("agg_location_flows", aggs.agg_location_flows(fact))
     out["agg_daily_demand"] = wh.write("agg_daily_demand", aggs.agg_daily_demand(fact, dates))
     out["agg_daily_borough_demand"] = wh.write(
