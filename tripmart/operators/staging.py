@@ -127,29 +127,12 @@ def _derived_columns() -> list[Column]:
     return [value.alias(name) for value, name in zip(values, STAGED_DERIVED_COLUMNS, strict=True)]
 
 
-STAGED_TABLE, QUARANTINE_TABLE = "stage_trips", "quarantined_trips"
+QUARANTINE_TABLE = "quarantined_trips"
 QUARANTINE_COLUMNS = [*RAW_TRIP_COLUMNS, "broken_rules"]
 
 
-def _with_broken_rules(raw: DataFrame, limits: CleaningLimits) -> DataFrame:
-    """Raw trips and the names of the cleaning rules that each breaks, in rule order."""
-    names = [F.when(~F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in cleaning_rules(limits).items()]
-    return raw.select(*RAW_TRIP_COLUMNS, F.array_compact(F.array(*names)).alias("broken_rules"))
-
-
 def quarantined_trips(raw: DataFrame, limits: CleaningLimits = DEFAULT_LIMITS) -> DataFrame:
-    """The raw trips that cleaning leaves out, unchanged, with ``broken_rules``."""
-    return _with_broken_rules(raw, limits).filter(F.size("broken_rules") > 0)
-
-
-def sort_trips(raw: DataFrame, limits: CleaningLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Every raw trip once, with the name of the ``table`` it belongs to: staged or quarantined.
-
-    The columns are those of both tables; a row has NULL in those its own table lacks.
-    """
-    judged = _with_broken_rules(raw, limits)
-    kept = F.size("broken_rules") == 0
-    fee = F.when(kept, F.coalesce("cbd_congestion_fee", F.lit(0.0))).otherwise(F.col("cbd_congestion_fee"))
-    derived = [F.when(kept, value).alias(name) for value, name in zip(_derived_columns(), STAGED_DERIVED_COLUMNS, strict=True)]
-    table = F.when(kept, STAGED_TABLE).otherwise(QUARANTINE_TABLE)
-    return judged.select(*_raw_columns(fee), *derived, "broken_rules", table.alias("table"))
+    """The raw trips that cleaning leaves out, unchanged, with ``broken_rules``: their names, in rule order."""
+    names = [F.when(~F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in cleaning_rules(limits).items()]
+    broken = F.array_compact(F.array(*names)).alias("broken_rules")
+    return raw.filter(~passes_all_rules(limits)).select(*RAW_TRIP_COLUMNS, broken)

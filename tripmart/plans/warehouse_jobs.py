@@ -6,8 +6,9 @@ rerun leaves the same table and never appends. A build of all tables writes a ne
 and publishes it when every table is there; readers see the old release until then. Jobs
 that only need current tables use the last release if the input files are still the same.
 
-The staged trips are written first, in one pass over the raw trips that also sets the
-rejected ones aside, and the fact is numbered from the stored staged table.
+The staged trips are written first, then the rejected ones, and the fact is numbered from
+the stored staged table. Trips keep the order in which they were delivered: no table of trips
+is sorted or shuffled, so a task needs no more memory when there are more of them.
 """
 
 from __future__ import annotations
@@ -141,8 +142,8 @@ def write_tables(wh: Release, layers: Layers) -> dict[str, DataFrame]:
     lineage of every stage is cut at the previous table.
     """
     out: dict[str, DataFrame] = {}
-    wh.write_apart(staging.sort_trips(layers.raw, layers.limits))
-    out["stage_trips"] = staged = wh.read_as("stage_trips", layers.staged.schema)
+    out["stage_trips"] = staged = wh.write("stage_trips", layers.staged)
+    wh.write(staging.QUARANTINE_TABLE, staging.quarantined_trips(layers.raw, layers.limits))
     out["dim_date"] = dates = wh.write("dim_date", layers.dim_date)
     out["dim_time"] = wh.write("dim_time", layers.dim_time)
     out["dim_borough"] = boroughs = wh.write("dim_borough", layers.dim_borough)

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
-
 from tripmart.sources.warehouse import Warehouse
 
 _MARKER = "published"
@@ -23,10 +21,6 @@ class Release(Warehouse):
     def path(self, name: str) -> str:
         return f"{self.root}/table={name}"
 
-    def write_apart(self, rows: DataFrame) -> None:
-        """Write rows to the tables that their column ``table`` names, all in one pass."""
-        rows.write.mode("append").partitionBy("table").parquet(self.root)
-
 
 class Releases:
     """The releases below one warehouse folder."""
