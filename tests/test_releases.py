@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import trip, trips, zones
+from tripmart.functions.expressions import exact_cents_sum
 from tripmart.operators.staging import QUARANTINE_COLUMNS
 from tripmart.plans import check_jobs, incremental_jobs, warehouse_jobs
 from tripmart.sources.schemas import RAW_TRIP_COLUMNS
@@ -123,3 +125,9 @@ def test_the_fact_keeps_the_order_in_which_trips_arrive(spark, tmp_path):
     for fact in (warehouse_jobs.fact_trip(spark, str(tmp_path)), warehouse_jobs.build_warehouse(spark, str(tmp_path))["fact_trip"]):
         stored = fact.select("trip_id", "pickup_date_key").coalesce(1).collect()
         assert [tuple(r) for r in stored] == [(k, 20250300 + d) for k, d in enumerate(days, start=1)]
+
+
+def test_exact_sums_round_every_value_to_the_cent(spark):
+    values = [0.1, 0.2, -7.35, 1.005, 2.675, 1e13 + 0.25, None]
+    found = spark.createDataFrame([(v,) for v in values], "v double").agg(exact_cents_sum(F.col("v"))).first()[0]
+    assert found == sum(Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_UP) for v in values if v is not None)

@@ -61,7 +61,11 @@ def safe_divide(numerator: Column, denominator: Column) -> Column:
 def exact_cents_sum(c: Column) -> Column:
     """Exact sum of a two-decimal column, as a decimal.
 
-    Sums of doubles depend on the order of addition; summing decimals does not, so two
-    layers holding the same values reconcile exactly.
+    Sums of doubles depend on the order of addition; summing whole cents does not, so two
+    layers holding the same values reconcile exactly. Only values with more than two decimals
+    take the slow way, through a decimal that rounds them.
     """
-    return F.sum(c.cast("decimal(18,2)"))
+    whole = F.rint(c * 100)
+    plain = (F.abs(c) < 1e12) & (whole / 100 == c)
+    cents = F.when(plain, whole.cast("long")).otherwise((c.cast("decimal(18,2)") * 100).cast("long"))
+    return (F.sum(cents).cast("decimal(20,0)") / 100).cast("decimal(28,2)")
